@@ -49,6 +49,11 @@ class Feed:
     mode: str = REPLACE
     key: tuple = ()
     conflict_check: bool = False
+    # Upsert feeds keep one copy of each row: of each delivered row when
+    # ``distinct_delivered`` (so two different deliveries stay apart), else of
+    # each converted row.
+    distinct_delivered: bool = False
+    raw_key: tuple = ()
 
     def silver_columns(self) -> list[Column]:
         return [build().alias(name) for name, build in self.columns]
@@ -127,6 +132,8 @@ PERSON = Feed(
     mode=UPSERT,
     key=("person_id",),
     conflict_check=True,
+    distinct_delivered=True,
+    raw_key=("personId",),
 )
 
 MOVIE_GENRE = Feed(
