@@ -27,7 +27,7 @@ from cinelake.operators.conform import conform, key_conflicts, stamp
 from cinelake.operators.fingerprint import partition_fingerprints
 from cinelake.plans import sql
 from cinelake.plans.silver import last_drop
-from cinelake.sinks.tables import detach, read_table, replace_partitions
+from cinelake.sinks.tables import materialize, read_table, replace_partitions
 from cinelake.sources.feeds import DROP_COLUMN, FEEDS, RAW_TABLES, UPSERT, Feed, silver_schema
 from cinelake.sources.raw import only_drops, read_raw
 
@@ -70,7 +70,8 @@ def load_feed(
         # Stored rows whose key is not delivered again stay.  The result reads
         # the table it replaces, so it is materialised first.
         key = list(feed.key) + [DROP_COLUMN]
-        new = detach(_null_safe_anti(stored, delivered, key).unionByName(new))
+        new = materialize(_null_safe_anti(stored, delivered, key).unionByName(new),
+                          lake.scratch(f"upsert-{feed.name}"))
 
     if before:
         after = partition_fingerprints(new, DROP_COLUMN, feed.business_columns)

@@ -2,7 +2,7 @@
 
 from cinelake.sinks.tables import (
     append_partitions,
-    detach,
+    materialize,
     overwrite_table,
     partition_counts,
     read_partition,
@@ -12,7 +12,7 @@ from cinelake.sinks.tables import (
 
 __all__ = [
     "append_partitions",
-    "detach",
+    "materialize",
     "overwrite_table",
     "partition_counts",
     "read_partition",

@@ -7,8 +7,9 @@ the old partitions in place (no drop is left deleted by a failed write).
 
 A table whose next contents are computed from itself (an upsert, a delete, a
 history step) cannot be overwritten while the plan still reads it.  Such
-results are cut from their lineage with a reliable ``checkpoint()`` into the
-cluster's shared checkpoint folder before the write.
+results are first written to a fresh folder of the lake (shared storage) and
+read back, which cuts the lineage: an iterative job then reads each step's
+table instead of recomputing every earlier step.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinelake.config import ensure_checkpoint_dir
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str] | str) -> None:
@@ -48,13 +48,15 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] | str
     w.parquet(path)
 
 
-def detach(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` (a folder of the lake) and read it back.
 
-    Used before writing a result over a table it was computed from.
+    The returned frame's plan is a scan of that table, so any later plan that
+    uses it (even several times, or to overwrite the table ``df`` was computed
+    from) never recomputes ``df``.  ``path`` should be a fresh folder.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
