@@ -9,7 +9,7 @@ UTF-8 bytes, which orders them by code point); NULL only when all are NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.sources.feeds import DROP_COLUMN
@@ -36,3 +36,34 @@ def resolve_names(
     return latest.select(
         F.col(id_col), F.col(f"_n.{name_col}").alias(name_col), F.col(f"_n.{DROP_COLUMN}").alias(DROP_COLUMN)
     )
+
+
+def name_intervals(df: DataFrame, id_col: str, name_col: str) -> DataFrame:
+    """Each id's resolved name per drop as validity intervals over drop dates.
+
+    ``id_col, name_col, valid_from, valid_to``: the name resolved from the
+    drop ``valid_from`` holds for every drop ``d`` with
+    ``valid_from <= d < valid_to`` (``valid_to`` NULL: open).  Joining links
+    on the id and that range resolves every drop at once, which a backfill
+    over many drops needs; the window runs per id over at most one row per
+    drop.
+    """
+    per_drop = (
+        df.where(F.col(id_col).isNotNull())
+        .groupBy(id_col, DROP_COLUMN)
+        .agg(F.min(name_col).alias(name_col))
+    )
+    w = Window.partitionBy(id_col).orderBy(DROP_COLUMN)
+    return per_drop.select(
+        id_col, name_col, F.col(DROP_COLUMN).alias("valid_from"),
+        F.lead(DROP_COLUMN).over(w).alias("valid_to"),
+    )
+
+
+def names_per_drop(df: DataFrame, id_col: str, name_col: str) -> DataFrame:
+    """One name per id and drop from that drop's own rows only."""
+    return (
+        df.where(F.col(id_col).isNotNull())
+        .groupBy(id_col, DROP_COLUMN)
+        .agg(F.min(name_col).alias(name_col))
+    )

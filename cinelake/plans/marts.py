@@ -15,14 +15,14 @@ country x company) is produced after the shuffle, never sent through one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelake.config import Lake
-from cinelake.operators.dimensions import resolve_names
+from cinelake.operators.dimensions import name_intervals, names_per_drop, resolve_names
 from cinelake.operators.joins import bounded_broadcast
 from cinelake.plans import sql
 from cinelake.plans.silver import film_latest_state, last_drop, silver_from_raw
@@ -69,84 +69,119 @@ def lake_silver(spark: SparkSession, lake: Lake) -> SilverReader:
     return lambda feed: read_table(spark, lake.silver(feed), silver_schema(FEEDS[feed]))
 
 
-def _drop(df: DataFrame, drop: str) -> DataFrame:
-    return df.where(F.col("file_date") == F.lit(drop))
+Drops = str | Sequence[str]
 
 
-def _named_links(links: DataFrame, names: DataFrame, id_col: str, name_col: str) -> DataFrame:
-    """``movie_id, name`` per link row whose id resolves; repeats of a link stay."""
-    dim = bounded_broadcast(names.select(id_col, name_col))
-    return links.select("movie_id", id_col).join(dim, id_col).select("movie_id", name_col)
+def _drops(df: DataFrame, drops: Drops) -> DataFrame:
+    """Rows of the given drop(s); one drop is an equality the scan can prune on."""
+    if isinstance(drops, str):
+        return df.where(F.col("file_date") == F.lit(drops))
+    return df.where(F.col("file_date").isin(list(drops)))
+
+
+def _as_of_links(links: DataFrame, names: DataFrame, id_col: str, name_col: str) -> DataFrame:
+    """``movie_id, file_date, name`` per link row, the id resolved as of the link's own drop.
+
+    ``names`` are validity intervals (:func:`name_intervals`), counted and then
+    broadcast, so the links are never shuffled for the lookup.
+    """
+    dim = bounded_broadcast(names.select(id_col, name_col, "valid_from", "valid_to"))
+    in_range = (F.col("valid_from") <= F.col("file_date")) & (
+        F.col("valid_to").isNull() | (F.col("file_date") < F.col("valid_to")))
+    return (
+        links.select("movie_id", "file_date", id_col)
+        .join(dim, id_col)
+        .where(in_range)
+        .select("movie_id", "file_date", name_col)
+    )
+
 
+def _same_drop_links(links: DataFrame, names: DataFrame, id_col: str, name_col: str) -> DataFrame:
+    """``movie_id, file_date, name`` per link row, named from the link's own drop only."""
+    dim = bounded_broadcast(names.select(id_col, "file_date", name_col))
+    return links.select("movie_id", "file_date", id_col).join(dim, [id_col, "file_date"]).select(
+        "movie_id", "file_date", name_col)
 
-def _films(silver: SilverReader, drop: str, min_year: int, cols: list[str]) -> DataFrame:
-    films = _drop(silver("movie"), drop).where(F.col("year_release_date") >= F.lit(min_year))
-    return films.select("movie_id", *cols)
 
+def _films(silver: SilverReader, drops: Drops, min_year: int, cols: list[str]) -> DataFrame:
+    films = _drops(silver("movie"), drops).where(F.col("year_release_date") >= F.lit(min_year))
+    return films.select("movie_id", "file_date", *cols)
 
-def movie_genre_language(silver: SilverReader, drop: str, min_year: int = 2000) -> DataFrame:
-    """Each film of the drop released from ``min_year`` on, with each language link and genre link."""
-    films = _films(silver, drop, min_year, ["title", "duration_time", "release_date", "vote_average"])
-    languages = resolve_names(silver("language"), "language_id", "language_name", as_of=drop)
-    genres = resolve_names(silver("genre"), "genre_id", "genre_name", as_of=drop)
-    lang_links = _named_links(_drop(silver("movie_language"), drop), languages, "language_id", "language_name")
-    genre_links = _named_links(_drop(silver("movie_genre"), drop), genres, "genre_id", "genre_name")
-    return films.join(lang_links, "movie_id").join(genre_links, "movie_id").select(
+
+def _dim(silver: SilverReader, feed: str) -> DataFrame:
+    id_col, name_col = FEEDS[feed].business_columns
+    return name_intervals(silver(feed), id_col, name_col)
+
+
+def movie_genre_language(silver: SilverReader, drops: Drops, min_year: int = 2000) -> DataFrame:
+    """Each film of the drop(s) released from ``min_year`` on, with each language link and genre link."""
+    films = _films(silver, drops, min_year, ["title", "duration_time", "release_date", "vote_average"])
+    lang_links = _as_of_links(_drops(silver("movie_language"), drops), _dim(silver, "language"),
+                              "language_id", "language_name")
+    genre_links = _as_of_links(_drops(silver("movie_genre"), drops), _dim(silver, "genre"), "genre_id", "genre_name")
+    key = ["movie_id", "file_date"]
+    return films.join(lang_links, key).join(genre_links, key).select(
         "title", "duration_time", "release_date", "vote_average", "language_name", "genre_name",
-        F.lit(drop).alias("create_date"),
+        F.col("file_date").alias("create_date"),
     )
 
 
-def country_company(silver: SilverReader, drop: str, min_year: int = 2010) -> DataFrame:
-    """Each film of the drop released from ``min_year`` on, with each country link and company link.
+def country_company(silver: SilverReader, drops: Drops, min_year: int = 2010) -> DataFrame:
+    """Each film of the drop(s) released from ``min_year`` on, with each country link and company link.
 
-    Company names come from the drop's own company snapshot only.
+    Company names come from each drop's own company snapshot only.
     """
-    films = _films(silver, drop, min_year, ["title", "budget", "revenue", "duration_time", "release_date"])
-    countries = resolve_names(silver("country"), "country_id", "country_name", as_of=drop)
-    companies = resolve_names(silver("production_company"), "company_id", "company_name", exact_drop=drop)
-    country_links = _named_links(_drop(silver("production_country"), drop), countries, "country_id", "country_name")
-    company_links = _named_links(_drop(silver("movie_company"), drop), companies, "company_id", "company_name")
-    return films.join(country_links, "movie_id").join(company_links, "movie_id").select(
+    films = _films(silver, drops, min_year, ["title", "budget", "revenue", "duration_time", "release_date"])
+    country_links = _as_of_links(_drops(silver("production_country"), drops), _dim(silver, "country"),
+                                 "country_id", "country_name")
+    companies = names_per_drop(_drops(silver("production_company"), drops), "company_id", "company_name")
+    company_links = _same_drop_links(_drops(silver("movie_company"), drops), companies, "company_id", "company_name")
+    key = ["movie_id", "file_date"]
+    return films.join(country_links, key).join(company_links, key).select(
         "title", "budget", "revenue", "duration_time", "release_date", "country_name", "company_name",
-        F.lit(drop).alias("create_date"),
+        F.col("file_date").alias("create_date"),
     )
 
 
 def yearly_ranking(
-    silver: SilverReader, drop: str, bridge: str, dimension: str, min_year: int = 2015
+    silver: SilverReader, drops: Drops, bridge: str, dimension: str, min_year: int = 2015
 ) -> DataFrame:
-    """Budget and revenue per release year and dimension name, dense-ranked within the year.
+    """Budget and revenue per drop, release year and dimension name, dense-ranked within the year.
 
     Totals skip NULLs; the rank orders by total budget then total revenue,
     both descending with NULL totals last.  The window runs over the
-    aggregated (year, name) rows, whose number is bounded by years x names.
+    aggregated rows, whose number is bounded by drops x years x names.
     """
     id_col, name_col = FEEDS[dimension].business_columns
-    films = _films(silver, drop, min_year, ["year_release_date", "budget", "revenue"])
-    names = resolve_names(silver(dimension), id_col, name_col, as_of=drop)
-    links = _named_links(_drop(silver(bridge), drop), names, id_col, name_col)
+    films = _films(silver, drops, min_year, ["year_release_date", "budget", "revenue"])
+    links = _as_of_links(_drops(silver(bridge), drops), _dim(silver, dimension), id_col, name_col)
     totals = (
-        films.join(links, "movie_id")
-        .groupBy("year_release_date", name_col)
+        films.join(links, ["movie_id", "file_date"])
+        .groupBy("file_date", "year_release_date", name_col)
         .agg(F.sum("budget").alias("total_budget"), F.sum("revenue").alias("total_revenue"))
     )
-    w = Window.partitionBy("year_release_date").orderBy(
+    w = Window.partitionBy("file_date", "year_release_date").orderBy(
         F.desc_nulls_last("total_budget"), F.desc_nulls_last("total_revenue")
     )
     return totals.select(
         "year_release_date", name_col, "total_budget", "total_revenue",
         F.dense_rank().over(w).cast("int").alias("dense_rank"),
-        F.lit(drop).alias("create_date"),
+        F.col("file_date").alias("create_date"),
     )
 
 
-def genre_ranking(silver: SilverReader, drop: str, min_year: int = 2015) -> DataFrame:
-    return yearly_ranking(silver, drop, "movie_genre", "genre", min_year)
+def genre_ranking(silver: SilverReader, drops: Drops, min_year: int = 2015) -> DataFrame:
+    return yearly_ranking(silver, drops, "movie_genre", "genre", min_year)
+
 
+def country_ranking(silver: SilverReader, drops: Drops, min_year: int = 2015) -> DataFrame:
+    return yearly_ranking(silver, drops, "production_country", "country", min_year)
 
-def country_ranking(silver: SilverReader, drop: str, min_year: int = 2015) -> DataFrame:
-    return yearly_ranking(silver, drop, "production_country", "country", min_year)
+
+def _named_links(links: DataFrame, names: DataFrame, id_col: str, name_col: str) -> DataFrame:
+    """``movie_id, name`` per link row whose id resolves; repeats of a link stay."""
+    dim = bounded_broadcast(names.select(id_col, name_col))
+    return links.select("movie_id", id_col).join(dim, id_col).select("movie_id", name_col)
 
 
 def _distinct_links(links: DataFrame, id_col: str) -> DataFrame:
