@@ -18,7 +18,7 @@ from cinelake.sources.feeds import DROP_COLUMN, UPSERT, Feed
 def conform(raw: DataFrame, feed: Feed) -> DataFrame:
     """Silver business columns plus ``file_date``; upsert feeds keep one copy of each row."""
     if feed.mode == UPSERT and feed.distinct_delivered:
-        delivered = raw.select(*[f.name for f in feed.raw_schema.fields])
+        delivered = raw
         delivered = delivered.repartition(*[F.col(k) for k in feed.raw_key]).dropDuplicates()
         return delivered.select(*feed.silver_columns(), F.col(DROP_COLUMN))
     df = raw.select(*feed.silver_columns(), F.col(DROP_COLUMN))

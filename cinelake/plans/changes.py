@@ -12,7 +12,6 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cinelake.config import Lake
 from cinelake.operators import changes as ops
@@ -23,10 +22,10 @@ from cinelake.plans.silver import FILM_COLUMNS, film_latest_state, last_drop, la
 from cinelake.sinks.tables import materialize, overwrite_table, read_table
 
 COPY_COLUMNS = ["movie_id", "title", "year_release_date", "release_date", "duration_time"]
-COPY_SCHEMA = T.StructType.fromDDL(
+COPY_SCHEMA = (
     "movie_id BIGINT, title STRING, year_release_date INT, release_date DATE, duration_time INT"
 )
-MERGE_TARGET_SCHEMA = T.StructType.fromDDL(
+MERGE_TARGET_SCHEMA = (
     "movie_id BIGINT, title STRING, year_release_date INT, release_date DATE, duration_time INT, "
     "create_date DATE, update_date DATE"
 )
@@ -182,7 +181,7 @@ def insert_select(spark: SparkSession, rows: DataFrame, table: str, path: str) -
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({INSERT_TARGET_DDL}) USING parquet LOCATION '{path}'")
     try:
         rows.write.insertInto(table)
-        return spark.read.schema(T.StructType.fromDDL(INSERT_TARGET_DDL)).parquet(path)
+        return spark.read.schema(INSERT_TARGET_DDL).parquet(path)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
@@ -292,9 +291,11 @@ INSERT_FILMS_BY_KEYS_SQL = _LATEST + _COPY + """ WHERE movie_id IN (
 
 MOVIE_CHANGES_BETWEEN_DROPS_SQL = sql.with_ctes(
     sql.SILVER_MOVIE_CTE,
-    f"a AS (SELECT * FROM silver_movie WHERE file_date = {sql.LAST_DROP} AND movie_id IS NOT NULL)",
+    f"""a AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY {sql.TIE_BREAK}) AS rn
+  FROM silver_movie WHERE file_date = {sql.LAST_DROP} AND movie_id IS NOT NULL) WHERE rn = 1)""",
     f"""b AS (SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY file_date DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY file_date DESC, {sql.TIE_BREAK}) AS rn
   FROM silver_movie WHERE file_date < {sql.LAST_DROP} AND movie_id IS NOT NULL) WHERE rn = 1)""",
 ) + """, d AS (
   SELECT a.movie_id, b.movie_id IS NULL AS is_new,

@@ -139,9 +139,7 @@ LEDGER_SCHEMA = "file_date STRING, environment STRING, finished_at TIMESTAMP"
 
 
 def finished_drops(spark: SparkSession, lake: Lake) -> set[str]:
-    from pyspark.sql import types as T
-
-    ledger = read_table(spark, lake.state("ingest_ledger"), T.StructType.fromDDL(LEDGER_SCHEMA))
+    ledger = read_table(spark, lake.state("ingest_ledger"), LEDGER_SCHEMA)
     return {r[0] for r in ledger.select(DROP_COLUMN).distinct().collect()}
 
 

@@ -19,7 +19,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cinelake.config import Lake
 from cinelake.operators.dimensions import name_intervals, names_per_drop, resolve_names
@@ -42,19 +41,19 @@ DATED_MARTS = (GENRE_LANGUAGE_TABLE, COUNTRY_COMPANY_TABLE, GENRE_RANKING_TABLE,
 # Stored schemas; reading with them keeps ``create_date`` a string rather than
 # a type guessed from partition folder names.
 GOLD_SCHEMAS = {
-    GENRE_LANGUAGE_TABLE: T.StructType.fromDDL(
+    GENRE_LANGUAGE_TABLE: (
         "title STRING, duration_time INT, release_date DATE, vote_average DOUBLE, language_name STRING, "
         "genre_name STRING, create_date STRING"),
-    COUNTRY_COMPANY_TABLE: T.StructType.fromDDL(
+    COUNTRY_COMPANY_TABLE: (
         "title STRING, budget DOUBLE, revenue DOUBLE, duration_time INT, release_date DATE, "
         "country_name STRING, company_name STRING, create_date STRING"),
-    GENRE_RANKING_TABLE: T.StructType.fromDDL(
+    GENRE_RANKING_TABLE: (
         "year_release_date INT, genre_name STRING, total_budget DOUBLE, total_revenue DOUBLE, "
         "dense_rank INT, create_date STRING"),
-    COUNTRY_RANKING_TABLE: T.StructType.fromDDL(
+    COUNTRY_RANKING_TABLE: (
         "year_release_date INT, country_name STRING, total_budget DOUBLE, total_revenue DOUBLE, "
         "dense_rank INT, create_date STRING"),
-    FINANCE_TABLE: T.StructType.fromDDL(
+    FINANCE_TABLE: (
         "year_release_date INT, country_name STRING, company_name STRING, budget DOUBLE, revenue DOUBLE"),
 }
 

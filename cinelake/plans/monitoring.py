@@ -16,6 +16,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinelake.config import Lake, source_tag
 from cinelake.functions.parse import fails_parse, parse_date, parse_double, parse_int
@@ -48,7 +49,7 @@ def register_external_tables(spark: SparkSession, source_dir: str, database: str
         if not spark.catalog.tableExists(qualified):
             spark.catalog.createTable(
                 qualified, path=raw_table_path(source_dir, feed.raw_table), source="parquet",
-                schema=feed.raw_schema,
+                schema=T.StructType.fromDDL(feed.raw_schema),
             )
         names[feed.raw_table] = qualified
     return names
@@ -216,7 +217,7 @@ FROM (SELECT *, count(*) AS n FROM {t} GROUP BY ALL) GROUP BY file_date"""
 
 
 def _first_col(t: str) -> str:
-    return next(f for f in FEEDS.values() if f.raw_table == t).raw_schema.fields[0].name
+    return next(f for f in FEEDS.values() if f.raw_table == t).raw_schema.split(" ", 1)[0]
 
 
 DUPLICATE_FEED_ROWS_SQL = " UNION ALL ".join(

@@ -49,10 +49,16 @@ SILVER_MOVIE_CTE = f"""silver_movie AS (
   FROM raw_movie
 )"""
 
+# Should a drop hold two rows for one film, the latest state takes the larger
+# values column by column, NULL counting as smallest (as Spark orders structs).
+TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in [
+    "title", "budget", "popularity", "year_release_date", "release_date", "revenue", "vote_average",
+    "duration_time", "vote_count"])
+
 LATEST_FILMS_CTE = """latest_films AS (
   SELECT s.* EXCLUDE (rn), d.deliveries
   FROM (
-    SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY file_date DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY file_date DESC, {tie}) AS rn
     FROM silver_movie WHERE movie_id IS NOT NULL
   ) s
   JOIN (
@@ -60,7 +66,7 @@ LATEST_FILMS_CTE = """latest_films AS (
     FROM silver_movie WHERE movie_id IS NOT NULL GROUP BY movie_id
   ) d USING (movie_id)
   WHERE rn = 1
-)"""
+)""".replace("{tie}", TIE_BREAK)
 
 LAST_DROP = "(SELECT max(file_date) FROM raw_movie)"
 

@@ -59,7 +59,7 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """A Parquet table at ``path`` with a declared schema; an empty frame if nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -69,7 +69,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
         raise
 
 
-def read_partition(spark: SparkSession, path: str, schema: T.StructType, column: str, value) -> DataFrame:
+def read_partition(spark: SparkSession, path: str, schema: T.StructType | str, column: str, value) -> DataFrame:
     """The rows of one partition, pruned at the scan."""
     return read_table(spark, path, schema).where(F.col(column) == F.lit(value))
 

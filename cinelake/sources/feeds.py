@@ -12,7 +12,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cinelake.functions.parse import parse_date, parse_double, parse_int
 from cinelake.functions.text import full_name
@@ -24,8 +23,10 @@ DROP_COLUMN = "file_date"
 AUDIT_COLUMNS = ("ingestion_date", "environment", "file_date")
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+def _schema(ddl: str) -> str:
+    """Schemas are kept as DDL text, which readers accept directly; this needs no
+    Spark session at import time."""
+    return ddl
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class Feed:
 
     name: str
     raw_table: str
-    raw_schema: T.StructType
+    raw_schema: str  # DDL, in file order
     delivery: Delivery
     columns: tuple  # (silver column, expression builder) pairs
     mode: str = REPLACE
@@ -232,7 +233,7 @@ BRIDGES = {
 }
 
 
-def silver_schema(feed: Feed) -> T.StructType:
+def silver_schema(feed: Feed) -> str:
     """The silver table's schema: business columns then the audit columns."""
     types = {
         "movie_id": "BIGINT", "title": "STRING", "budget": "DOUBLE", "popularity": "DOUBLE",

@@ -58,7 +58,7 @@ def read_delivery(
     for deliveries whose layout differs from the declaration.
     """
     feed = FEEDS[feed] if isinstance(feed, str) else feed
-    schema = T.StructType([f for f in feed.raw_schema.fields if f.name != DROP_COLUMN])
+    schema = T.StructType([f for f in T.StructType.fromDDL(feed.raw_schema).fields if f.name != DROP_COLUMN])
     opts = {**feed.delivery.options, **(options or {})}
     path = f"{root.rstrip('/')}/{file_date}/{feed.delivery.path}"
     reader = spark.read.schema(schema).options(**opts)
