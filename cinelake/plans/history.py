@@ -19,7 +19,7 @@ from cinelake.config import Lake
 from cinelake.operators import history as hist
 from cinelake.plans import sql
 from cinelake.plans.silver import FILM_COLUMNS, drop_dates, film_latest_state, latest_films, silver_from_raw
-from cinelake.sinks.tables import materialize, overwrite_table
+from cinelake.sinks.tables import materialize, overwrite_table, read_table
 
 OUTPUT = FILM_COLUMNS + ["from_version", "to_version", "from_ts", "to_ts"]
 RETENTION = timedelta(days=7)
@@ -40,27 +40,60 @@ def apply_drop(history: DataFrame, silver_movie: DataFrame, drop: str, version:
     return closed.unionByName(untouched).unionByName(committed)
 
 
-def build_film_history(silver_movie: DataFrame, drops: list[str], work_dir: str) -> DataFrame:
-    """Apply every drop in order as versions 1..n.
+def build_film_history(silver_movie: DataFrame, drops: list[str], work_dir: str,
+                       history: DataFrame | None = None, applied: int = 0) -> DataFrame:
+    """Apply drops in order as versions ``applied + 1 ..``, continuing ``history`` if given.
 
     Each version's history is written to ``work_dir/version=<n>`` and the next
     version is computed from that table, so the work per version does not
     grow with the number of versions before it.
     """
-    history = hist.empty_history(silver_movie.select(*FILM_COLUMNS))
-    for version, drop in enumerate(drops, start=1):
+    if history is None:
+        history = hist.empty_history(silver_movie.select(*FILM_COLUMNS))
+    for version, drop in enumerate(drops[applied:], start=applied + 1):
         history = materialize(apply_drop(history, silver_movie, drop, version), f"{work_dir}/version={version}")
     return history
 
 
+HISTORY_SCHEMA = (
+    "movie_id BIGINT, title STRING, budget DOUBLE, popularity DOUBLE, year_release_date INT, release_date DATE, "
+    "revenue DOUBLE, vote_average DOUBLE, duration_time INT, vote_count INT, from_version INT, to_version INT, "
+    "from_ts TIMESTAMP, to_ts TIMESTAMP, opened_by STRING, closed_by STRING"
+)
+
+
+def applied_versions(history: DataFrame, drops: list[str]) -> int:
+    """How many of ``drops`` the stored history already holds as versions 1..k (0 to rebuild).
+
+    The stored versions must be exactly the first k drops at their times;
+    anything else (a drop inserted before the last applied one) rebuilds.
+    """
+    summary = hist.summary(history).select("version", "ts").collect()
+    stamps = {r.version: r.ts for r in summary}
+    k = max(stamps, default=0)
+    if k > len(drops) or any(stamps.get(v) not in (None, drop_time(drops[v - 1])) for v in range(1, k + 1)):
+        return 0
+    return k
+
+
 def stored_film_history(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
-    """Build the film history from the raw film table and store it."""
+    """The stored film history, brought up to date with the raw film table.
+
+    Versions already stored are kept; only drops after the last applied
+    version are applied, so re-running with no new drop changes nothing.
+    """
     silver = silver_from_raw(spark, source_dir, "movie")
     lake = Lake.for_job(spark, source_dir, job)
-    history = build_film_history(silver, drop_dates(spark, source_dir), lake.scratch("movie_versions"))
+    drops = drop_dates(spark, source_dir)
     path = lake.history("movie")
+    stored = read_table(spark, path, HISTORY_SCHEMA)
+    applied = applied_versions(stored, drops)
+    if applied == len(drops) and applied > 0:
+        return stored
+    base = stored if applied else None
+    history = build_film_history(silver, drops, lake.scratch("movie_versions"), base, applied)
     overwrite_table(history, path)
-    return spark.read.parquet(path)
+    return read_table(spark, path, HISTORY_SCHEMA)
 
 
 def seed_history(films: DataFrame, ts: datetime) -> DataFrame:

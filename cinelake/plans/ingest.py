@@ -18,6 +18,7 @@ overwrite, so a failed write never leaves a drop deleted.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,16 +109,24 @@ def silver_counts(spark: SparkSession, lake: Lake, drops: list[str], feeds: Iter
 
 def ingest_drops(
     spark: SparkSession, lake: Lake, raw: RawReader, drops: list[str], run: RunStamp,
-    feeds: Iterable[str] | None = None,
+    feeds: Iterable[str] | None = None, parallelism: int = 4,
 ) -> None:
-    """Load the given drops of every feed (in declaration order), one job per feed.
+    """Load the given drops of every feed, one Spark job chain per feed.
 
-    A failure in one feed stops the load and is raised; feeds already loaded
-    keep their new partitions.
+    Feeds are independent tables, so up to ``parallelism`` of them are
+    submitted at once from driver threads and share the cluster, instead of
+    each small load waiting for the previous one.  A failure in any feed fails
+    the whole load once the others finish; feeds already loaded keep their new
+    partitions.
     """
-    for name in feeds or FEEDS:
-        feed = FEEDS[name]
-        load_feed(spark, lake, feed, raw(feed), drops, run)
+    names = list(feeds or FEEDS)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {n: pool.submit(load_feed, spark, lake, FEEDS[n], raw(FEEDS[n]), drops, run) for n in names}
+    errors = {n: f.exception() for n, f in futures.items() if f.exception() is not None}
+    if len(errors) == 1:
+        raise next(iter(errors.values()))
+    if errors:
+        raise RuntimeError(f"loading failed for feeds {sorted(errors)}") from next(iter(errors.values()))
 
 
 def ingest_drop(spark: SparkSession, lake: Lake, raw: RawReader, drop: str, environment: str = "dev") -> DataFrame:

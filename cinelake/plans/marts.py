@@ -58,6 +58,11 @@ GOLD_SCHEMAS = {
 }
 
 
+def gold_columns(table: str) -> list[str]:
+    """Column names of a gold table, in stored order."""
+    return [part.split()[0] for part in GOLD_SCHEMAS[table].split(",")]
+
+
 def raw_silver(spark: SparkSession, source_dir: str) -> SilverReader:
     """Silver tables derived from raw tables inside the query plan."""
     return lambda feed: silver_from_raw(spark, source_dir, feed)
