@@ -46,7 +46,9 @@ def register_external_tables(spark: SparkSession, source_dir: str, database: str
     names = {}
     for feed in FEEDS.values():
         qualified = f"{database}.{feed.raw_table}"
-        if not spark.catalog.tableExists(qualified):
+        if spark.catalog.tableExists(qualified):
+            spark.catalog.refreshTable(qualified)
+        else:
             spark.catalog.createTable(
                 qualified, path=raw_table_path(source_dir, feed.raw_table), source="parquet",
                 schema=T.StructType.fromDDL(feed.raw_schema),

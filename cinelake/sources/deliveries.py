@@ -52,7 +52,9 @@ def register_delivery_tables(spark: SparkSession, root: str, drop: str, database
         name = delivery_table_name(database, feed, drop)
         schema = T.StructType([f for f in T.StructType.fromDDL(feed.raw_schema).fields if f.name != DROP_COLUMN])
         path = f"{root.rstrip('/')}/{drop}/{feed.delivery.path}"
-        if not spark.catalog.tableExists(name):
+        if spark.catalog.tableExists(name):
+            spark.catalog.refreshTable(name)  # files may have been delivered again
+        else:
             spark.catalog.createTable(name, path=path, source=feed.delivery.format, schema=schema,
                                       **feed.delivery.options)
         names[feed.name] = name
