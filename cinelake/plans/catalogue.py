@@ -188,12 +188,30 @@ def country_links(production_country: DataFrame) -> DataFrame:
     )
 
 
+def _unlinked_countries(countries: DataFrame, links: DataFrame) -> DataFrame:
+    """Countries no link row points at, as rows with NULL film columns.
+
+    The links are reduced to their distinct country ids first (combined on
+    each task), so a country holding a third of all links is one row by the
+    time it meets the dimension.
+    """
+    used = links.select("country_id").where(F.col("country_id").isNotNull()).distinct()
+    return countries.select("country_id", "country_name").join(used, "country_id", "left_anti").select(
+        F.lit(None).cast("bigint").alias("movie_id"), F.lit(None).cast("string").alias("title"),
+        "country_id", "country_name")
+
+
 def film_country(films: DataFrame, links: DataFrame, countries: DataFrame, how: str, year: int = 2007) -> DataFrame:
     """The year's films with their production countries, by join type.
 
-    ``inner``, ``left``, ``right``, ``full``, ``semi`` and ``anti`` follow the
-    relational join of the same name across the two hops film -> link ->
-    country; ``countries`` is the resolved country dimension.
+    ``inner``, ``left``, ``right``, ``full``, ``semi`` and ``anti`` give the
+    rows of the relational join of the same name across the two hops
+    film -> link -> country; ``countries`` is the resolved country dimension.
+    Every join with the dimension is a broadcast join.  The right and full
+    forms keep unmatched countries through an anti join with the distinct
+    linked ids, not an outer join on the country key: one country can hold a
+    third of all links, and an outer join on that key would put them all in
+    one task.
     """
     yf = _year_films(films, year)
     dim = bounded_broadcast(countries.select("country_id", "country_name"))
@@ -202,16 +220,14 @@ def film_country(films: DataFrame, links: DataFrame, countries: DataFrame, how:
     elif how == "left":
         out = yf.join(links, "movie_id", "left").join(dim, "country_id", "left")
     elif how == "right":
-        out = yf.join(links, "movie_id").join(dim, "country_id", "right")
+        matched = yf.join(links, "movie_id").join(dim, "country_id")
+        out = matched.unionByName(_unlinked_countries(countries, matched))
     elif how == "full":
-        l = links.select(F.col("movie_id").alias("link_movie_id"), F.col("country_id").alias("link_country_id"))
-        c = countries.select(F.col("country_id").alias("dim_country_id"), "country_name")
-        out = (
-            yf.join(l, yf.movie_id == l.link_movie_id, "full")
-            .join(c, l.link_country_id == c.dim_country_id, "full")
-            .select("movie_id", "title", F.coalesce("link_country_id", "dim_country_id").alias("country_id"),
-                    "country_name")
-        )
+        l = links.select(F.col("movie_id").alias("link_movie_id"), "country_id")
+        paired = yf.join(l, yf.movie_id == l.link_movie_id, "full").select(
+            "movie_id", "title", "country_id")
+        named = paired.join(dim, "country_id", "left")
+        out = named.unionByName(_unlinked_countries(countries, links))
     elif how == "semi":
         out = yf.join(links, "movie_id").join(dim, "country_id", "left_semi").withColumn(
             "country_name", F.lit(None).cast("string"))
