@@ -23,7 +23,8 @@ def shared_root(spark: SparkSession) -> str:
     """The folder under which this application may keep tables.
 
     ``spark.cinelake.root`` wins; otherwise a ``cinelake`` folder inside the
-    session's checkpoint directory, which on a cluster is shared storage.
+    session's checkpoint directory, which on a cluster is shared storage, and
+    failing that inside the catalog's warehouse folder.
     """
     root = spark.conf.get(ROOT_SETTING, None)
     if root:
@@ -35,9 +36,12 @@ def shared_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(checkpoint)
             checkpoint = spark.sparkContext.getCheckpointDir()
     if not checkpoint:
-        raise RuntimeError(
-            f"No shared folder for tables: set {ROOT_SETTING} or spark.checkpoint.dir"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                f"No shared folder for tables: set {ROOT_SETTING} or spark.checkpoint.dir"
+            )
+        return warehouse.rstrip("/") + "/cinelake"
     return checkpoint.rstrip("/") + "/cinelake"
 
 

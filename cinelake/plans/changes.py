@@ -115,12 +115,13 @@ def _at(day: date) -> datetime:
 def merge_scenario(spark: SparkSession, films: DataFrame, work_dir: str, dates=MERGE_DATES) -> DataFrame:
     """History of the dated target after the three merges (versions 1-3) from an empty table.
 
-    Each version of the target and of its history is written under ``work_dir``.
+    Each merge reads the target's previous version from the history and the
+    new history is written under ``work_dir``, so no merge recomputes the
+    ones before it.
     """
-    target = spark.createDataFrame([], MERGE_TARGET_SCHEMA)
-    history = hist.empty_history(target)
+    history = hist.empty_history(spark.createDataFrame([], MERGE_TARGET_SCHEMA))
     for version, (source, day) in enumerate(zip(merge_sources(films), dates), start=1):
-        target = materialize(merge_with_dates(target, source, day), f"{work_dir}/target/version={version}")
+        target = merge_with_dates(hist.as_of_version(history, version - 1), source, day)
         history = materialize(hist.commit(history, target, ["movie_id"], version, _at(day), "MERGE"),
                               f"{work_dir}/history/version={version}")
     return history
