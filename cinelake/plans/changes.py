@@ -120,6 +120,7 @@ def merge_scenario(spark: SparkSession, films: DataFrame, work_dir: str, dates=M
     ones before it.
     """
     history = hist.empty_history(spark.createDataFrame([], MERGE_TARGET_SCHEMA))
+    films = materialize(film_copy(films), f"{work_dir}/films")
     for version, (source, day) in enumerate(zip(merge_sources(films), dates), start=1):
         target = merge_with_dates(hist.as_of_version(history, version - 1), source, day)
         history = materialize(hist.commit(history, target, ["movie_id"], version, _at(day), "MERGE"),

@@ -77,3 +77,25 @@ def read_partition(spark: SparkSession, path: str, schema: T.StructType | str, c
 def partition_counts(df: DataFrame, column: str) -> DataFrame:
     """Rows per partition value: the check run after every load."""
     return df.groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def save_table(df: DataFrame, name: str, path: str | None = None, mode: str = "errorifexists",
+               partition_by: Sequence[str] | str | None = None) -> None:
+    """Store ``df`` as a catalog table: managed (the catalog owns the files) or,
+    with ``path``, external (the catalog only points at them)."""
+    w = df.write.mode(mode).format("parquet")
+    if partition_by:
+        w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
+    if path:
+        w = w.option("path", path)
+    w.saveAsTable(name)
+
+
+def create_table_as_select(spark: SparkSession, name: str, query: str, path: str | None = None,
+                           replace: bool = False) -> DataFrame:
+    """``CREATE TABLE name USING parquet [LOCATION path] AS <query>``; ``replace`` drops an old table first."""
+    if replace:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    location = f" LOCATION '{path}'" if path else ""
+    spark.sql(f"CREATE TABLE {name} USING parquet{location} AS {query}")
+    return spark.table(name)
