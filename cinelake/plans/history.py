@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.config import Lake
 from cinelake.operators import history as hist
+from cinelake.operators.dedupe import latest_per_key
 from cinelake.plans import sql
 from cinelake.plans.silver import FILM_COLUMNS, drop_dates, film_latest_state, latest_films, silver_from_raw
 from cinelake.sinks.tables import materialize, overwrite_table, read_table
@@ -55,6 +56,34 @@ def build_film_history(silver_movie: DataFrame, drops: list[str], work_dir: str,
     return history
 
 
+def history_in_one_pass(spark: SparkSession, silver_movie: DataFrame, drops: list[str]) -> DataFrame:
+    """The same history as applying ``drops`` one after another, computed in one pass.
+
+    A film's state changes only at drops that deliver it with different
+    values, so each film's deliveries are ordered by version and a row opens
+    wherever the values differ from the previous delivery; it closes where
+    the next such row opens.  The windows run per film over at most one row
+    per drop, so a full rebuild costs one shuffle of the film rows instead of
+    one pass per version.
+    """
+    versions = spark.createDataFrame(
+        [(d, v, drop_time(d)) for v, d in enumerate(drops, start=1)], "file_date string, version int, ts timestamp")
+    films = silver_movie.where(F.col("movie_id").isNotNull() & F.col("file_date").isin(drops))
+    per_drop = latest_per_key(films.select(*FILM_COLUMNS, "file_date"), ["movie_id", "file_date"], order="file_date")
+    delivered = per_drop.join(F.broadcast(versions), "file_date")
+    state = F.struct(*[F.col(c) for c in FILM_COLUMNS if c != "movie_id"])
+    by_film = Window.partitionBy("movie_id").orderBy("version")
+    changes = delivered.withColumn("_prev", F.lag(state).over(by_film)).where(
+        F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(state))
+    return changes.select(
+        *FILM_COLUMNS,
+        F.col("version").alias("from_version"), F.lead("version").over(by_film).alias("to_version"),
+        F.col("ts").alias("from_ts"), F.lead("ts").over(by_film).alias("to_ts"),
+        F.lit("MERGE").alias("opened_by"),
+        F.when(F.lead("version").over(by_film).isNotNull(), F.lit("MERGE")).alias("closed_by"),
+    )
+
+
 HISTORY_SCHEMA = (
     "movie_id BIGINT, title STRING, budget DOUBLE, popularity DOUBLE, year_release_date INT, release_date DATE, "
     "revenue DOUBLE, vote_average DOUBLE, duration_time INT, vote_count INT, from_version INT, to_version INT, "

@@ -1,0 +1,26 @@
+from conftest import data_dir
+from cinelake.plans.history import build_film_history, history_in_one_pass
+from cinelake.plans.silver import drop_dates, silver_from_raw
+
+COLS = ["movie_id", "title", "budget", "popularity", "year_release_date", "release_date", "revenue", "vote_average",
+        "duration_time", "vote_count", "from_version", "to_version", "from_ts", "to_ts"]
+
+
+def test_one_pass_history_equals_applying_drops_in_order(spark, tmp_path):
+    for folder in (data_dir("sf0.001"), data_dir("odd")):
+        silver = silver_from_raw(spark, folder, "movie")
+        drops = drop_dates(spark, folder)
+        sequential = build_film_history(silver, drops, str(tmp_path / folder.rsplit("/", 1)[-1])).select(*COLS)
+        one_pass = history_in_one_pass(spark, silver, drops).select(*COLS)
+        assert sequential.exceptAll(one_pass).count() == 0
+        assert one_pass.exceptAll(sequential).count() == 0
+
+
+def test_continuing_a_history_equals_building_it_at_once(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    silver = silver_from_raw(spark, folder, "movie")
+    drops = drop_dates(spark, folder)
+    half = build_film_history(silver, drops[:4], str(tmp_path / "a"))
+    continued = build_film_history(silver, drops, str(tmp_path / "b"), half, applied=4).select(*COLS)
+    at_once = history_in_one_pass(spark, silver, drops).select(*COLS)
+    assert continued.exceptAll(at_once).count() == 0 and at_once.exceptAll(continued).count() == 0
