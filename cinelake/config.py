@@ -111,3 +111,25 @@ class RunStamp:
     started_at: datetime = field(
         default_factory=lambda: datetime.now().replace(microsecond=0)
     )
+
+
+def cluster_settings(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for a run over ``input_bytes`` of input on ``cores`` task slots.
+
+    Scans split files into partitions of about ``partition_bytes``; shuffles
+    start with enough partitions for the input to fit in that size (at least
+    two waves of the cluster), and adaptive execution coalesces small ones,
+    splits skewed join partitions and turns joins with a small measured side
+    into broadcasts.  Returns ``{setting: value}`` for ``SparkSession.builder.config``.
+    """
+    shuffle = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.sources.partitionOverwriteMode": "static",
+        "spark.sql.session.timeZone": "UTC",
+    }

@@ -40,3 +40,13 @@ def test_name_tokens_count_empty_pieces_and_never_fail(spark):
     df = spark.createDataFrame([("a b c d",), ("a  b",), ("solo",), (None,), ("",)], "n string")
     got = df.select(name_token("n", 0), name_token("n", 2)).collect()
     assert [tuple(r) for r in got] == [("a", "c"), ("a", "b"), ("solo", None), (None, None), ("", None)]
+
+
+def test_cluster_settings_scale_with_input():
+    from cinelake.config import cluster_settings
+
+    small = cluster_settings(10 * 1024**2, cores=8)
+    large = cluster_settings(100 * 1024**4, cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(large["spark.sql.shuffle.partitions"]) == 409600
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
