@@ -1,4 +1,4 @@
-"""SQL text shared by the reference queries (DuckDB dialect).
+"""SQL text shared by the reference SQL of the jobs (DuckDB dialect).
 
 Each query module keeps its own reference SQL as a constant beside its code;
 those constants are built from the common table expressions here, which

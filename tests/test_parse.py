@@ -30,6 +30,7 @@ def test_numbers_and_dates_convert_only_from_their_shape(spark):
 
 
 def test_full_name_is_null_when_a_part_is_null(spark):
+    # Made-up names for the test.
     df = spark.createDataFrame(
         [(" Ana ", "de la Vega"), (None, "Solo"), ("Mono", None)], "f string, s string"
     )

@@ -40,6 +40,7 @@ def test_managed_external_and_ctas_tables(spark, tmp_path):
 
 def test_untyped_csv_reads_header_as_a_row(spark, tmp_path):
     path = str(tmp_path / "c.csv")
+    # A made-up language row for the test.
     with open(path, "w") as f:
         f.write("languageId,languageName\n1,Zénenic\n")
     rows = [tuple(r) for r in read_untyped_csv(spark, path).collect()]
