@@ -17,6 +17,7 @@ from cinelake.config import Lake
 from cinelake.operators import changes as ops
 from cinelake.operators import history as hist
 from cinelake.plans import sql
+from cinelake.plans.marts import MOVIE_GENRE_LANGUAGE_SQL as movie_genre_language_sql
 from cinelake.plans.marts import movie_genre_language, raw_silver
 from cinelake.plans.silver import FILM_COLUMNS, film_latest_state, last_drop, latest_films, silver_from_raw
 from cinelake.sinks.tables import materialize, overwrite_table, read_table
@@ -288,6 +289,10 @@ RESTORE_DELETED_ROWS_SQL = MOVIE_MERGE_SCENARIO_SQL
 MERGE_INSERT_ONLY_SQL = sql.with_ctes(sql.SILVER_MOVIE_CTE, sql.LATEST_FILMS_CTE, _SOURCES) + """SELECT * FROM s1
 UNION ALL SELECT * FROM s2 WHERE movie_id NOT IN (SELECT movie_id FROM s1)"""
 
+INSERT_SELECT_FILMS_SQL = f"""SELECT title, duration_time, release_date, CAST(vote_average AS FLOAT) AS vote_average,
+  language_name, genre_name, CAST(CAST(create_date AS DATE) AS TIMESTAMP) AS create_date
+FROM ({movie_genre_language_sql}) WHERE genre_name = 'Drama'"""
+
 INSERT_FILMS_BY_KEYS_SQL = _LATEST + _COPY + """ WHERE movie_id IN (
   SELECT movie_id FROM latest_films WHERE year_release_date = 2010)"""
 
