@@ -51,8 +51,21 @@ def build_film_history(silver_movie: DataFrame, drops: list[str], work_dir: str,
     """
     if history is None:
         history = hist.empty_history(silver_movie.select(*FILM_COLUMNS))
-    for version, drop in enumerate(drops[applied:], start=applied + 1):
-        history = materialize(apply_drop(history, silver_movie, drop, version), f"{work_dir}/version={version}")
+    pending = drops[applied:]
+    if not pending:
+        return history
+    # The films each pending drop delivered, one row per film and drop, written
+    # once partitioned by drop: every version then reads only its own partition.
+    delivered = latest_per_key(
+        silver_movie.select(*FILM_COLUMNS, "file_date")
+        .where(F.col("movie_id").isNotNull() & F.col("file_date").isin(pending)),
+        ["movie_id", "file_date"], order="file_date",
+    )
+    staged = f"{work_dir}/deliveries"
+    delivered.write.mode("overwrite").partitionBy("file_date").parquet(staged)
+    by_drop = silver_movie.sparkSession.read.schema(delivered.schema).parquet(staged)
+    for version, drop in enumerate(pending, start=applied + 1):
+        history = materialize(apply_drop(history, by_drop, drop, version), f"{work_dir}/version={version}")
     return history
 
 
