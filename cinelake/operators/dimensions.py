@@ -67,3 +67,28 @@ def names_per_drop(df: DataFrame, id_col: str, name_col: str) -> DataFrame:
         .groupBy(id_col, DROP_COLUMN)
         .agg(F.min(name_col).alias(name_col))
     )
+
+
+def name_changes(df: DataFrame, id_col: str, name_col: str) -> DataFrame:
+    """Each change of an id's resolved name from one delivering drop to the next.
+
+    ``id_col, previous_drop, file_date, old_name, new_name``: a row wherever
+    the name resolved from a drop (as in :func:`resolve_names`) differs from
+    the one resolved from the previous drop that delivered the id; NULL
+    equals NULL and text compares exactly.  The window runs per id over at
+    most one row per drop.
+    """
+    per_drop = (
+        df.where(F.col(id_col).isNotNull())
+        .groupBy(id_col, DROP_COLUMN)
+        .agg(F.min(name_col).alias("new_name"))
+    )
+    w = Window.partitionBy(id_col).orderBy(DROP_COLUMN)
+    paired = per_drop.select(
+        id_col,
+        F.lag(DROP_COLUMN).over(w).alias("previous_drop"),
+        DROP_COLUMN,
+        F.lag("new_name").over(w).alias("old_name"),
+        "new_name",
+    )
+    return paired.where(F.col("previous_drop").isNotNull() & ~F.col("old_name").eqNullSafe(F.col("new_name")))

@@ -3,7 +3,9 @@
 These jobs answer questions about the feeds themselves: which drops arrived,
 how many rows (and distinct rows) each drop holds, which rows were delivered
 twice, which links point at ids no feed delivers, which film rows carry
-values that do not convert, and approximate distinct counts for dashboards.
+values that do not convert, how many credits each drop delivered per film,
+which companies changed name between drops, and approximate distinct counts
+for dashboards.
 Every count is an aggregate combined on each task before its shuffle;
 orphan checks aggregate links per id before joining, so a hot id (the
 catch-all performer holds a tenth of all credits) is one row per drop by the
@@ -19,9 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelake.config import Lake, source_tag
+from cinelake.operators.dimensions import name_changes
 from cinelake.functions.parse import fails_parse, parse_date, parse_double, parse_int
 from cinelake.plans import sql
-from cinelake.plans.silver import latest_films
+from cinelake.plans.silver import latest_films, silver_from_raw
 from cinelake.sinks.tables import replace_partitions
 from cinelake.sources.feeds import BRIDGES, FEEDS, MOVIE, RAW_TABLES
 from cinelake.sources.raw import raw_table_path, read_raw, read_raw_table
@@ -209,6 +212,51 @@ def run_approx_budget_quantiles_by_year(spark: SparkSession, source_dir: str) ->
     return approx_budget_quantiles(latest_films(spark, source_dir))
 
 
+# ---- credit deliveries and renames -------------------------------------------
+
+
+def credits_per_film(movies: DataFrame, cast: DataFrame) -> DataFrame:
+    """Credits each drop delivered per film, including films a drop delivered without any.
+
+    ``movie_id, file_date, credits, people, in_film_feed``.  A credit is a
+    distinct (performer, character) pair on a film in one drop, NULLs equal;
+    ``people`` counts the distinct known performers.  A film the drop's film
+    feed delivered with no credit counts 0; credits for a film the drop's
+    film feed did not deliver (or with no film id) keep ``in_film_feed``
+    false.  Credits are counted per film and drop before the join, so the
+    catch-all performer never forms a hot key and both join sides arrive
+    clustered on (film, drop): the full join adds no shuffle of its own.
+    """
+    credit = F.struct("person_id", "character_name")
+    counted = cast.groupBy("movie_id", "file_date").agg(
+        F.count_distinct(credit).alias("credits"), F.count_distinct("person_id").alias("people"))
+    films = (
+        movies.where(F.col("movie_id").isNotNull()).select("movie_id", "file_date").distinct()
+        .withColumn("in_film_feed", F.lit(True))
+    )
+    joined = films.join(counted, ["movie_id", "file_date"], "full")
+    return joined.select(
+        "movie_id", "file_date",
+        F.coalesce("credits", F.lit(0)).cast("bigint").alias("credits"),
+        F.coalesce("people", F.lit(0)).cast("bigint").alias("people"),
+        F.coalesce("in_film_feed", F.lit(False)).alias("in_film_feed"),
+    )
+
+
+def run_cast_size_per_film(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credits per film and drop, with the films delivered without credits, to spot incomplete cast deliveries."""
+    # Only the film ids and drops are needed: read them straight from the raw
+    # table, so their distinct is the one shuffle on (film, drop) the join reuses.
+    films = read_raw(spark, source_dir, MOVIE).select(F.col("movieId").alias("movie_id"), "file_date")
+    return credits_per_film(films, silver_from_raw(spark, source_dir, "movie_cast"))
+
+
+def run_company_renames(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Companies whose name changed between the drops that delivered them, with old and new name."""
+    companies = silver_from_raw(spark, source_dir, "production_company")
+    return name_changes(companies, "company_id", "company_name")
+
+
 # ---- reference SQL ----------------------------------------------------------
 
 FEED_ROW_COUNTS_SQL = " UNION ALL ".join(
@@ -250,3 +298,21 @@ VALIDATE_MOVIE_FEED_SQL = """SELECT movie_id, file_date, failed FROM (
   SELECT movieId AS movie_id, file_date, list_filter([""" + ", ".join(
     f"CASE WHEN {_FAILS[n]} THEN '{n}' END" for n in sorted(_FAILS)
 ) + """], lambda x: x IS NOT NULL) AS failed FROM raw_movie) WHERE len(failed) > 0"""
+CAST_SIZE_PER_FILM_SQL = """
+WITH films AS (SELECT DISTINCT movieId AS movie_id, file_date FROM raw_movie WHERE movieId IS NOT NULL),
+credits AS (
+  SELECT movieId AS movie_id, file_date, count(DISTINCT (personId, characterName)) AS credits,
+         count(DISTINCT personId) AS people
+  FROM raw_movie_cast GROUP BY movieId, file_date)
+SELECT coalesce(f.movie_id, c.movie_id) AS movie_id, coalesce(f.file_date, c.file_date) AS file_date,
+       CAST(coalesce(c.credits, 0) AS BIGINT) AS credits, CAST(coalesce(c.people, 0) AS BIGINT) AS people,
+       f.movie_id IS NOT NULL AS in_film_feed
+FROM films f FULL JOIN credits c ON f.movie_id = c.movie_id AND f.file_date = c.file_date"""
+COMPANY_RENAMES_SQL = """
+WITH per_drop AS (
+  SELECT companyId AS company_id, file_date, min(companyName) AS new_name
+  FROM raw_production_company WHERE companyId IS NOT NULL GROUP BY companyId, file_date),
+paired AS (
+  SELECT company_id, lag(file_date) OVER w AS previous_drop, file_date, lag(new_name) OVER w AS old_name, new_name
+  FROM per_drop WINDOW w AS (PARTITION BY company_id ORDER BY file_date))
+SELECT * FROM paired WHERE previous_drop IS NOT NULL AND old_name IS DISTINCT FROM new_name"""

@@ -38,6 +38,8 @@ CASES = {
     "feed_row_counts": (monitoring.run_feed_row_counts, monitoring.FEED_ROW_COUNTS_SQL),
     "duplicate_feed_rows": (monitoring.run_duplicate_feed_rows, monitoring.DUPLICATE_FEED_ROWS_SQL),
     "bridge_orphan_links": (monitoring.run_bridge_orphan_links, monitoring.BRIDGE_ORPHAN_LINKS_SQL),
+    "cast_size_per_film": (monitoring.run_cast_size_per_film, monitoring.CAST_SIZE_PER_FILM_SQL),
+    "company_renames": (monitoring.run_company_renames, monitoring.COMPANY_RENAMES_SQL),
     "validate_movie_feed": (monitoring.run_validate_movie_feed, monitoring.VALIDATE_MOVIE_FEED_SQL),
     "gold_refresh_drop": (gold.run_gold_refresh_drop, gold.GOLD_REFRESH_DROP_SQL),
 }
