@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelake.config import Lake, source_tag
-from cinelake.operators.dimensions import name_changes
+from cinelake.operators.dimensions import name_changes, resolve_names
 from cinelake.functions.parse import fails_parse, parse_date, parse_double, parse_int
 from cinelake.plans import sql
 from cinelake.plans.silver import latest_films, silver_from_raw
@@ -251,6 +251,33 @@ def run_cast_size_per_film(spark: SparkSession, source_dir: str) -> DataFrame:
     return credits_per_film(films, silver_from_raw(spark, source_dir, "movie_cast"))
 
 
+def credits_by_person(cast: DataFrame, people: DataFrame) -> DataFrame:
+    """Credit volume per performer over all drops, with the performer's latest name.
+
+    ``person_id, name, credits, films, drops``: distinct (film, character)
+    credits, distinct films and distinct drops that credited the performer;
+    credits with no performer id form one row of their own.  Spark counts
+    each distinct value per (performer, value) first, spread over both keys,
+    and then combines one partial count per task for each performer, so the
+    catch-all performer (a tenth of all credits) never lands whole in one
+    task.  The counts and the resolved names are both grouped by performer,
+    so the join reuses that partitioning.
+    """
+    counted = cast.groupBy("person_id").agg(
+        F.count_distinct(F.struct("movie_id", "character_name")).alias("credits"),
+        F.count_distinct("movie_id").alias("films"),
+        F.count_distinct("file_date").alias("drops"),
+    )
+    names = resolve_names(people, "person_id", "name").select("person_id", "name")
+    return counted.join(names, "person_id", "left").select("person_id", "name", "credits", "films", "drops")
+
+
+def run_credits_per_person(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Films and credits per performer across all drops, to watch credit volume per person."""
+    return credits_by_person(silver_from_raw(spark, source_dir, "movie_cast"),
+                             silver_from_raw(spark, source_dir, "person"))
+
+
 def run_company_renames(spark: SparkSession, source_dir: str) -> DataFrame:
     """Companies whose name changed between the drops that delivered them, with old and new name."""
     companies = silver_from_raw(spark, source_dir, "production_company")
@@ -316,3 +343,11 @@ paired AS (
   SELECT company_id, lag(file_date) OVER w AS previous_drop, file_date, lag(new_name) OVER w AS old_name, new_name
   FROM per_drop WINDOW w AS (PARTITION BY company_id ORDER BY file_date))
 SELECT * FROM paired WHERE previous_drop IS NOT NULL AND old_name IS DISTINCT FROM new_name"""
+CREDITS_PER_PERSON_SQL = """
+WITH counted AS (
+  SELECT personId AS person_id, count(DISTINCT (movieId, characterName)) AS credits,
+         count(DISTINCT movieId) AS films, count(DISTINCT file_date) AS drops
+  FROM raw_movie_cast GROUP BY personId),
+person AS (SELECT personId, personName.forename || ' ' || personName.surname AS name, file_date FROM raw_person),
+""" + sql.resolved_cte("names", "person", "personId", "name", "person_id", "name") + """
+SELECT c.person_id, n.name, c.credits, c.films, c.drops FROM counted c LEFT JOIN names n ON c.person_id = n.person_id"""

@@ -3,7 +3,7 @@
 from collections import defaultdict
 
 from cinelake.operators.dimensions import name_changes
-from cinelake.plans.monitoring import credits_per_film
+from cinelake.plans.monitoring import credits_by_person, credits_per_film
 
 FILMS = [(1, "d1"), (1, "d1"), (2, "d1"), (3, "d2"), (None, "d2")]
 # Made-up credits: a repeated row, NULL performer and character, a film the
@@ -50,3 +50,19 @@ def test_name_changes_list_each_change_between_delivering_drops(spark):
         (2, "d1", "d2", None, "Beta"),
         (2, "d2", "d3", "Beta", None),
     ]
+
+
+def test_credits_by_person_counts_over_all_drops_with_the_latest_name(spark):
+    cast = spark.createDataFrame(CAST, "movie_id bigint, person_id bigint, character_name string, file_date string")
+    # Made-up people: a rename in a later drop and a NULL surname.
+    people = spark.createDataFrame(
+        [(10, "Ann Lee", "d1"), (10, "Ann Lee-Park", "d2"), (11, None, "d1"), (12, "Bo Chen", "d1")],
+        "person_id bigint, name string, file_date string")
+    got = {r.person_id: tuple(r)[1:] for r in credits_by_person(cast, people).collect()}
+    expected = {}
+    for p in {c[1] for c in CAST}:
+        mine = [c for c in CAST if c[1] == p]
+        expected[p] = (len({(m, ch) for m, _, ch, _ in mine}), len({m for m, *_ in mine if m is not None}),
+                       len({d for *_, d in mine}))
+    assert {p: v[1:] for p, v in got.items()} == expected
+    assert got[10][0] == "Ann Lee-Park" and got[11][0] is None and got[None][0] is None

@@ -40,6 +40,7 @@ CASES = {
     "bridge_orphan_links": (monitoring.run_bridge_orphan_links, monitoring.BRIDGE_ORPHAN_LINKS_SQL),
     "cast_size_per_film": (monitoring.run_cast_size_per_film, monitoring.CAST_SIZE_PER_FILM_SQL),
     "company_renames": (monitoring.run_company_renames, monitoring.COMPANY_RENAMES_SQL),
+    "credits_per_person": (monitoring.run_credits_per_person, monitoring.CREDITS_PER_PERSON_SQL),
     "validate_movie_feed": (monitoring.run_validate_movie_feed, monitoring.VALIDATE_MOVIE_FEED_SQL),
     "gold_refresh_drop": (gold.run_gold_refresh_drop, gold.GOLD_REFRESH_DROP_SQL),
 }
