@@ -9,7 +9,18 @@ from array import array
 _RUN = re.compile(r"\s (?=\s|$)")
 _WORD_START = re.compile(r"(?<=\S)(?= )")
 #: Longest piece, and number of pieces, whose ids are kept.
-_LONGEST_KEPT, _MOST_KEPT = 32, 400_000
+_LONGEST_KEPT, _MOST_KEPT = 48, 1_000_000
+#: A word of Latin letters with marks after it; the tokenizer parts the two.
+_PLAIN = re.compile(r"( ?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?]*)")
+
+
+def _byte_name(byte: int) -> str:
+    """The character that stands for a byte in the vocabulary: itself if it prints, else one from 256 on."""
+    prints = lambda b: 33 <= b <= 126 or 161 <= b <= 255 and b != 173
+    return chr(byte) if prints(byte) else chr(256 + sum(not prints(b) for b in range(byte)))
+
+
+_SPACE = _byte_name(32)
 
 
 class Encoder:
@@ -27,9 +38,26 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
+        self._letters = {ord(c): "".join(map(_byte_name, c.encode())) for c in map(chr, range(192, 256))}
 
     def _encode(self, piece: str) -> bytes:
-        return array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        if (word := _PLAIN.fullmatch(piece)) is None:
+            before, line, after = piece.partition("\n")
+            if line and _PLAIN.fullmatch(before) and _PLAIN.fullmatch(after):
+                return b"".join(self._known.get(part) or self._keep(part) for part in (before, line, after))
+            return array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        space, letters, marks = word.groups()
+        known = (self._known.get(space + letters) if marks else None) or array(
+            "I", [t.id for t in self._tokenizer.model.tokenize((_SPACE if space else "") + letters.translate(self._letters))]
+        ).tobytes()
+        if not marks:
+            return known
+        self._known[space + letters] = known
+        return known + (self._known.get(marks) or self._keep(marks))
+
+    def _keep(self, piece: str) -> bytes:
+        ids = self._known[piece] = self._encode(piece)
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
@@ -39,20 +67,16 @@ class Encoder:
             first, *rest = text.split(" ")
             pieces = [first, *[" " + word for word in rest]]
         known = self._known
-        out = [known.get(piece) for piece in pieces]
-        if None in out:
-            if len(known) > _MOST_KEPT:
-                known.clear()
-            for at, ids in enumerate(out):
-                if ids is None:
-                    piece = pieces[at]
-                    ids = known.get(piece)
-                    if ids is None:
-                        ids = self._encode(piece)
-                        if len(piece) <= _LONGEST_KEPT:
-                            known[piece] = ids
-                    out[at] = ids
-        return b"".join(out)
+        try:
+            return b"".join(map(known.__getitem__, pieces))
+        except KeyError:
+            pass
+        if len(known) > _MOST_KEPT:
+            known.clear()
+        rest = {}
+        for piece in set(pieces).difference(known):
+            (known if len(piece) <= _LONGEST_KEPT else rest)[piece] = self._encode(piece)
+        return b"".join([known[w] if w in known else rest[w] for w in pieces])
 
 
 _ENCODERS: dict[str, Encoder] = {}
