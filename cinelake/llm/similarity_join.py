@@ -153,12 +153,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
     groups = None
-    for turn in range(3):
+    for turn in range(2):
         # Each token's groups meet in the set that comes first in an order of this turn.
         first = F.min_by("set_id", F.xxhash64("set_id", F.lit(turn)))
         centre = tokens.groupBy("token").agg(first.alias("b"), F.min_by("group_id", F.xxhash64("set_id", F.lit(turn))).alias("b_group"))
         met = tokens.join(centre, "token").where("group_id != b_group")
-        pairs = met.groupBy(F.col("set_id").alias("a"), "b").agg(F.count(F.lit(1)).alias("n")).select("a", "b")
+        overlap = met.groupBy(F.col("set_id").alias("a"), "b").agg(F.count(F.lit(1)).alias("n"), F.first("size").alias("size"))
+        pairs = overlap.where(F.col("n") >= _shared_at_least(F.col("size"))).select("a", "b")
         links = work.store(links.union(_verify(pairs, full)), f"links{turn}")
         groups = connected(links, work, f"groups{turn}_")
         tokens = _regroup(tokens, groups)
