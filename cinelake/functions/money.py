@@ -9,9 +9,9 @@ MONEY_TYPE = "decimal(18,2)"
 
 
 def round_money(c: str | Column) -> Column:
-    """A double rounded half-up to two places, as ``decimal(18,2)``."""
+    """A double rounded half-up to two places, as ``decimal(18,2)``; null where it does not fit."""
     c = F.col(c) if isinstance(c, str) else c
-    return c.cast(MONEY_TYPE)
+    return c.try_cast(MONEY_TYPE)
 
 
 def report_date() -> Column:

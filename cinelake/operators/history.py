@@ -28,6 +28,11 @@ class RetentionError(ValueError):
     """An as-of read asked for a point older than the retained history."""
 
 
+def moment(ts: datetime) -> Column:
+    """A timestamp with the wall-clock time ``ts`` in the session's time zone, whatever the client's is."""
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp")
+
+
 def business_columns(history: DataFrame) -> list[str]:
     return [c for c in history.columns if c not in VALIDITY + AUDIT]
 
@@ -38,7 +43,7 @@ def seed(state: DataFrame, ts: datetime, version: int = 0, operation: str = "CON
         *state.columns,
         F.lit(version).cast("int").alias("from_version"),
         F.lit(None).cast("int").alias("to_version"),
-        F.lit(ts).cast("timestamp").alias("from_ts"),
+        moment(ts).alias("from_ts"),
         F.lit(None).cast("timestamp").alias("to_ts"),
         F.lit(operation).alias("opened_by"),
         F.lit(None).cast("string").alias("closed_by"),
@@ -79,7 +84,7 @@ def commit(
     in_s = F.col("s._s").isNotNull()
     same = in_c & in_s & _same(cols)
     v = F.lit(version).cast("int")
-    t = F.lit(ts).cast("timestamp")
+    t = moment(ts)
     op = F.lit(operation)
     kept_or_closed = F.struct(
         *[F.col(f"c.{x}").alias(x) for x in cols],
@@ -118,7 +123,7 @@ def as_of_timestamp(history: DataFrame, ts: datetime, horizon: datetime | None =
     """The table's rows at instant ``ts`` (a version starting exactly at ``ts`` counts)."""
     if horizon is not None and ts < horizon:
         raise RetentionError(f"{ts} is older than the retained history (from {horizon})")
-    t = F.lit(ts).cast("timestamp")
+    t = moment(ts)
     live = (F.col("from_ts") <= t) & (F.col("to_ts").isNull() | (t < F.col("to_ts")))
     return history.where(live).select(*business_columns(history))
 
@@ -145,4 +150,4 @@ def summary(history: DataFrame) -> DataFrame:
 
 def expire(history: DataFrame, cutoff: datetime) -> DataFrame:
     """Drop rows superseded at or before ``cutoff``; current rows always stay."""
-    return history.where(F.col("to_ts").isNull() | (F.col("to_ts") > F.lit(cutoff).cast("timestamp")))
+    return history.where(F.col("to_ts").isNull() | (F.col("to_ts") > moment(cutoff)))

@@ -1,27 +1,10 @@
-"""Join helpers.
-
-:func:`bounded_broadcast` broadcasts a side only after counting it: a side
-within the limit is shipped to every task and the other side is never
-shuffled; a larger side falls back to Spark's shuffle join, where adaptive
-execution splits skewed partitions.
-"""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may hold and still be broadcast.  A dimension row here is an
-# id and a name, well under 200 bytes, so the limit keeps a broadcast far
-# below Spark's 8 GB ceiling and executor memory.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``on`` where NULL matches NULL; the key columns appear once."""

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from cinelake.functions.money import round_money
 from cinelake.functions.text import name_token, title_label
 from cinelake.operators.dimensions import resolve_names
-from cinelake.operators.joins import bounded_broadcast
 from cinelake.operators.ranking import rank_within
 from cinelake.plans import sql
 from cinelake.plans.silver import last_drop, latest_films, silver_from_raw
@@ -214,7 +213,7 @@ def film_country(films: DataFrame, links: DataFrame, countries: DataFrame, how:
     one task.
     """
     yf = _year_films(films, year)
-    dim = bounded_broadcast(countries.select("country_id", "country_name"))
+    dim = countries.select("country_id", "country_name")
     if how == "inner":
         out = yf.join(links, "movie_id").join(dim, "country_id")
     elif how == "left":

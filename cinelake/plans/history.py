@@ -80,7 +80,8 @@ def history_in_one_pass(spark: SparkSession, silver_movie: DataFrame, drops: lis
     one pass per version.
     """
     versions = spark.createDataFrame(
-        [(d, v, drop_time(d)) for v, d in enumerate(drops, start=1)], "file_date string, version int, ts timestamp")
+        [(d, v) for v, d in enumerate(drops, start=1)], "file_date string, version int"
+    ).withColumn("ts", F.to_timestamp("file_date"))
     films = silver_movie.where(F.col("movie_id").isNotNull() & F.col("file_date").isin(drops))
     per_drop = latest_per_key(films.select(*FILM_COLUMNS, "file_date"), ["movie_id", "file_date"], order="file_date")
     delivered = per_drop.join(F.broadcast(versions), "file_date")
@@ -110,10 +111,10 @@ def applied_versions(history: DataFrame, drops: list[str]) -> int:
     The stored versions must be exactly the first k drops at their times;
     anything else (a drop inserted before the last applied one) rebuilds.
     """
-    summary = hist.summary(history).select("version", "ts").collect()
+    summary = hist.summary(history).select("version", F.date_format("ts", "yyyy-MM-dd HH:mm").alias("ts")).collect()
     stamps = {r.version: r.ts for r in summary}
     k = max(stamps, default=0)
-    if k > len(drops) or any(stamps.get(v) not in (None, drop_time(drops[v - 1])) for v in range(1, k + 1)):
+    if k > len(drops) or any(stamps.get(v) not in (None, f"{drops[v - 1]} 00:00") for v in range(1, k + 1)):
         return 0
     return k
 

@@ -28,7 +28,7 @@ from cinelake.operators.conform import conform, key_conflicts, stamp
 from cinelake.operators.fingerprint import partition_fingerprints
 from cinelake.plans import sql
 from cinelake.plans.silver import last_drop
-from cinelake.sinks.tables import materialize, read_table, replace_partitions
+from cinelake.sinks.tables import empty_partitions, materialize, read_table, replace_partitions
 from cinelake.sources.feeds import DROP_COLUMN, FEEDS, RAW_TABLES, UPSERT, Feed, silver_schema
 from cinelake.sources.raw import only_drops, read_raw
 
@@ -61,7 +61,8 @@ def load_feed(
     schema = silver_schema(feed)
     delivered = conform(only_drops(raw, drops), feed)
     stored = read_table(spark, path, schema).where(F.col(DROP_COLUMN).isin(drops))
-    before = partition_fingerprints(stored, DROP_COLUMN, feed.business_columns)
+    compared = [*feed.business_columns, "environment"]
+    before = partition_fingerprints(stored, DROP_COLUMN, compared)
 
     if feed.mode == UPSERT and feed.conflict_check:
         if key_conflicts(delivered, feed).limit(1).count() > 0:
@@ -75,11 +76,13 @@ def load_feed(
                           lake.scratch(f"upsert-{feed.name}"))
 
     if before:
-        after = partition_fingerprints(new, DROP_COLUMN, feed.business_columns)
+        after = partition_fingerprints(new, DROP_COLUMN, compared)
+        gone = [d for d in before if d not in after]
+        empty_partitions(new, path, DROP_COLUMN, gone)
         changed = [d for d in after if after[d] != before.get(d)]
-        if not changed:
-            return []
-        new = new.where(F.col(DROP_COLUMN).isin(changed))
+        if changed:
+            replace_partitions(new.where(F.col(DROP_COLUMN).isin(changed)), path, DROP_COLUMN)
+        return gone + changed
     replace_partitions(new, path, DROP_COLUMN)
     return drops
 
@@ -172,7 +175,8 @@ def ingest_incremental(
     again in full and a finished one is never loaded again.  Pending drops are
     loaded ``batch_size`` at a time (all at once by default: each feed is then
     one Spark job whatever the number of drops, and partitions of different
-    drops never interact).  Returns rows per drop and feed for every drop.
+    drops never interact).  If a batch fails, its drops are loaded one by one,
+    so that every drop before the faulty one is finished and recorded.  Returns rows per drop and feed for every drop.
     """
     drops = all_drops(spark, raw)
     done = finished_drops(spark, lake)
@@ -181,7 +185,13 @@ def ingest_incremental(
     for i in range(0, len(pending), size):
         batch = pending[i:i + size]
         run = RunStamp(environment)
-        ingest_drops(spark, lake, raw, batch, run)
+        try:
+            ingest_drops(spark, lake, raw, batch, run)
+        except Exception:
+            if len(batch) == 1:
+                raise
+            # One faulty drop must not hold back those before it: go on drop by drop up to the fault.
+            return ingest_incremental(spark, lake, raw, environment, 1, after_batch)
         _record_finished(spark, lake, batch, run)
         if after_batch is not None:
             after_batch(batch)

@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 
 from cinelake.config import Lake
 from cinelake.operators.dimensions import name_intervals, names_per_drop, resolve_names
-from cinelake.operators.joins import bounded_broadcast
 from cinelake.plans import sql
 from cinelake.plans.silver import film_latest_state, last_drop, silver_from_raw
-from cinelake.sinks.tables import overwrite_table, read_table, replace_partitions
+from cinelake.sinks.tables import empty_partitions, materialize, overwrite_table, read_table, replace_partitions
 from cinelake.sources.feeds import FEEDS, silver_schema
 
 SilverReader = Callable[[str], DataFrame]
@@ -89,7 +88,7 @@ def _as_of_links(links: DataFrame, names: DataFrame, id_col: str, name_col: str)
     ``names`` are validity intervals (:func:`name_intervals`), counted and then
     broadcast, so the links are never shuffled for the lookup.
     """
-    dim = bounded_broadcast(names.select(id_col, name_col, "valid_from", "valid_to"))
+    dim = names.select(id_col, name_col, "valid_from", "valid_to")
     in_range = (F.col("valid_from") <= F.col("file_date")) & (
         F.col("valid_to").isNull() | (F.col("file_date") < F.col("valid_to")))
     return (
@@ -102,7 +101,7 @@ def _as_of_links(links: DataFrame, names: DataFrame, id_col: str, name_col: str)
 
 def _same_drop_links(links: DataFrame, names: DataFrame, id_col: str, name_col: str) -> DataFrame:
     """``movie_id, file_date, name`` per link row, named from the link's own drop only."""
-    dim = bounded_broadcast(names.select(id_col, "file_date", name_col))
+    dim = names.select(id_col, "file_date", name_col)
     return links.select("movie_id", "file_date", id_col).join(dim, [id_col, "file_date"]).select(
         "movie_id", "file_date", name_col)
 
@@ -184,7 +183,7 @@ def country_ranking(silver: SilverReader, drops: Drops, min_year: int = 2015) ->
 
 def _named_links(links: DataFrame, names: DataFrame, id_col: str, name_col: str) -> DataFrame:
     """``movie_id, name`` per link row whose id resolves; repeats of a link stay."""
-    dim = bounded_broadcast(names.select(id_col, name_col))
+    dim = names.select(id_col, name_col)
     return links.select("movie_id", id_col).join(dim, id_col).select("movie_id", name_col)
 
 
@@ -223,9 +222,15 @@ DATED_BUILDERS = {
 }
 
 
-def write_dated_mart(df: DataFrame, lake: Lake, table: str) -> None:
-    """Replace the mart's partitions present in ``df`` (normally the one drop)."""
-    replace_partitions(df, lake.gold(table), "create_date")
+def write_dated_mart(df: DataFrame, lake: Lake, table: str, drops: list[str]) -> None:
+    """Replace the mart's partitions of ``drops``; one without rows in ``df`` becomes empty."""
+    path = lake.gold(table)
+    dates = lambda rows: {r[0] for r in rows.select("create_date").distinct().collect()}
+    stored = dates(read_dated_mart(df.sparkSession, lake, table).where(F.col("create_date").isin(drops)))
+    if stored:
+        df = materialize(df, lake.scratch(table))
+        empty_partitions(df, path, "create_date", sorted(stored - dates(df)))
+    replace_partitions(df, path, "create_date")
 
 
 def read_dated_mart(spark: SparkSession, lake: Lake, table: str, drop: str | None = None) -> DataFrame:
@@ -235,7 +240,7 @@ def read_dated_mart(spark: SparkSession, lake: Lake, table: str, drop: str | Non
 
 def build_dated_mart(spark: SparkSession, silver: SilverReader, lake: Lake, table: str, drop: str) -> DataFrame:
     """Build one dated mart for a drop, replace its partition and return the stored rows."""
-    write_dated_mart(DATED_BUILDERS[table](silver, drop), lake, table)
+    write_dated_mart(DATED_BUILDERS[table](silver, drop), lake, table, [drop])
     return read_dated_mart(spark, lake, table, drop)
 
 

@@ -25,7 +25,7 @@ from cinelake.operators.dimensions import name_changes, resolve_names
 from cinelake.functions.parse import fails_parse, parse_date, parse_double, parse_int
 from cinelake.plans import sql
 from cinelake.plans.silver import latest_films, silver_from_raw
-from cinelake.sinks.tables import replace_partitions
+from cinelake.sinks.tables import overwrite_table
 from cinelake.sources.feeds import BRIDGES, FEEDS, MOVIE, RAW_TABLES
 from cinelake.sources.raw import raw_table_path, read_raw, read_raw_table
 
@@ -131,7 +131,7 @@ def film_failures(raw_movie: DataFrame) -> DataFrame:
 def quarantine_films(raw_movie: DataFrame, quarantine_path: str) -> DataFrame:
     """Write failing film rows, whole, to a quarantine table; return the passing rows unchanged."""
     checked = film_failures(raw_movie)
-    replace_partitions(checked.where(F.size("failed") > 0), quarantine_path, "file_date")
+    overwrite_table(checked.where(F.size("failed") > 0), quarantine_path, "file_date")
     return checked.where(F.size("failed") == 0).drop("failed")
 
 

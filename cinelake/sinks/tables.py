@@ -33,6 +33,17 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str] | s
     )
 
 
+def empty_partitions(df: DataFrame, path: str, column: str, values: Sequence[str]) -> None:
+    """Replace the partitions of ``values`` by empty ones; ``df`` gives the columns.
+
+    Dynamic overwrite leaves partitions alone that the new rows do not have,
+    so a delivery that became empty needs this as well.
+    """
+    rows = df.sparkSession.createDataFrame([], df.drop(column).schema)
+    for value in values:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/{column}={value}")
+
+
 def append_partitions(df: DataFrame, path: str, partition_by: Sequence[str] | str) -> None:
     """Append rows; a re-run appends them again."""
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)

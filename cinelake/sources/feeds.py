@@ -68,6 +68,9 @@ def _c(name):
     return lambda: F.col(name)
 
 
+#: Text fields may hold line breaks, and quotes that are doubled.
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"'}
+
 MOVIE = Feed(
     name="movie",
     raw_table="raw_movie",
@@ -77,7 +80,7 @@ MOVIE = Feed(
         "durationTime STRING, movieStatus STRING, tagline STRING, voteAverage STRING, "
         "voteCount STRING, file_date STRING"
     ),
-    delivery=Delivery("movie.csv", "csv", {"header": "true"}),
+    delivery=Delivery("movie.csv", "csv", CSV_OPTIONS),
     columns=(
         ("movie_id", _c("movieId")),
         ("title", _c("title")),
@@ -99,7 +102,7 @@ LANGUAGE = Feed(
     name="language",
     raw_table="raw_language",
     raw_schema=_schema("languageId BIGINT, languageCode STRING, languageName STRING, file_date STRING"),
-    delivery=Delivery("language.csv", "csv", {"header": "true"}),
+    delivery=Delivery("language.csv", "csv", CSV_OPTIONS),
     columns=(("language_id", _c("languageId")), ("language_name", _c("languageName"))),
 )
 
@@ -107,7 +110,7 @@ GENRE = Feed(
     name="genre",
     raw_table="raw_genre",
     raw_schema=_schema("genreId BIGINT, genreName STRING, file_date STRING"),
-    delivery=Delivery("genre.csv", "csv", {"header": "true"}),
+    delivery=Delivery("genre.csv", "csv", CSV_OPTIONS),
     columns=(("genre_id", _c("genreId")), ("genre_name", _c("genreName"))),
 )
 
@@ -174,7 +177,7 @@ PRODUCTION_COMPANY = Feed(
     name="production_company",
     raw_table="raw_production_company",
     raw_schema=_schema("companyId BIGINT, companyName STRING, file_date STRING"),
-    delivery=Delivery("production_company", "csv", {"header": "true"}),
+    delivery=Delivery("production_company", "csv", CSV_OPTIONS),
     columns=(("company_id", _c("companyId")), ("company_name", _c("companyName"))),
 )
 
@@ -182,7 +185,7 @@ MOVIE_COMPANY = Feed(
     name="movie_company",
     raw_table="raw_movie_company",
     raw_schema=_schema("movieId BIGINT, companyId BIGINT, file_date STRING"),
-    delivery=Delivery("movie_company", "csv", {"header": "true"}),
+    delivery=Delivery("movie_company", "csv", CSV_OPTIONS),
     columns=(("movie_id", _c("movieId")), ("company_id", _c("companyId"))),
 )
 

@@ -7,11 +7,6 @@ from pyspark.sql import SparkSession
 from cinelake.config import Lake
 
 
-def data_dir(name: str) -> str:
-    """A table folder under the test data root given by TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -2,7 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_paths import data_dir
 from cinelake.plans import monitoring
 from cinelake.plans.silver import latest_films
 from cinelake.sources.raw import read_raw_table

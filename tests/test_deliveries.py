@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_paths import data_dir
 from cinelake.sources.feeds import FEEDS
 from cinelake.sources.raw import read_delivery, read_raw
 

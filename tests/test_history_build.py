@@ -1,4 +1,4 @@
-from conftest import data_dir
+from data_paths import data_dir
 from cinelake.plans.history import build_film_history, history_in_one_pass
 from cinelake.plans.silver import drop_dates, silver_from_raw
 

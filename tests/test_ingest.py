@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_paths import data_dir
 from cinelake.config import RunStamp
 from cinelake.plans import ingest
 from cinelake.plans.silver import silver_from_raw

@@ -1,6 +1,6 @@
 """Plan shape: drop filters reach the scan, no Python runs in the jobs, dimensions are broadcast."""
 
-from conftest import data_dir
+from data_paths import data_dir
 from cinelake.plans import marts
 from cinelake.plans.silver import latest_films
 

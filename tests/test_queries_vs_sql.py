@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from data_paths import data_dir
 from oracle import assert_same
 from cinelake.plans import catalogue, changes, gold, history, ingest, marts, monitoring, reports
 

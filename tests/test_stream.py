@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_paths import data_dir
 from cinelake.plans.silver import silver_from_raw
 from cinelake.sinks.tables import read_table
 from cinelake.sources.feeds import MOVIE, silver_schema
