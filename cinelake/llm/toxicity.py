@@ -32,7 +32,7 @@ LEAST_DOCUMENTS = 4
 #: Labelled documents of either class to train on, at most.
 TRAIN_EACH = 2000
 #: How far each training step draws weights to zero.
-DECAY = 0.02
+DECAY = 0.005
 #: Windows that are scored at once.
 CHUNK = 4096
 _GAP = re.compile(r"[^0-9a-zÀ-\U0010ffff]+")
@@ -166,9 +166,9 @@ def train(texts: list[str | None], labels: list[int], steps: int = 200, batch: i
     split = [split_words(t) for t in texts]
     counts = Counter(w for words in split for w in set(words))
     vocabulary = {w: i for i, w in enumerate(sorted(w for w, n in counts.items() if n >= LEAST_DOCUMENTS), 1)}
-    normal = lambda *shape, size=0.3: (rng.standard_normal(shape) * size).astype(np.float32)
+    normal = lambda *shape: (rng.standard_normal(shape) * 0.3).astype(np.float32)
     weights = {
-        "word": normal(len(vocabulary) + 1, WORD_DIM, size=0.02), "piece": normal(PIECES, PIECE_DIM, size=0.02), "input": normal(WORD_DIM + PIECE_DIM, 6 * HIDDEN),
+        "word": normal(len(vocabulary) + 1, WORD_DIM), "piece": normal(PIECES, PIECE_DIM), "input": normal(WORD_DIM + PIECE_DIM, 6 * HIDDEN),
         "input_bias": np.zeros(6 * HIDDEN, np.float32), "recur": normal(2, HIDDEN, 3 * HIDDEN), "attend": normal(2 * HIDDEN), "out": normal(2 * HIDDEN), "out_bias": np.zeros(1, np.float32),
     }
     model, labels = Model(vocabulary, weights), np.asarray(labels, np.float32)
@@ -206,8 +206,7 @@ def train(texts: list[str | None], labels: list[int], steps: int = 200, batch: i
                 mean, square = moments[k]
                 mean += 0.1 * (g - mean)
                 square += 0.01 * (g * g - square)
-                size = square.max() if k in ("word", "piece") else square  # rare words learn little, else they are learnt by heart
-                weights[k] -= rate * DECAY * weights[k] + rate * (mean / (1 - 0.9**step)) / (np.sqrt(size / (1 - 0.99**step)) + 1e-6)
+                weights[k] -= rate * DECAY * weights[k] + rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
     return model
 
 
