@@ -65,7 +65,7 @@ def _set_id(tokens: np.ndarray) -> int:
 
 
 def _sets(whole: bool):
-    """Rows ``doc_id, n_shingles, set_id, tokens``; tokens are the prefix, once a task for equal sets, or the whole set."""
+    """Rows ``doc_id, n_shingles, set_id, tokens``; tokens are the whole set, or the prefix, once a task for equal sets."""
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, seen = Shingler(), set()
@@ -77,7 +77,7 @@ def _sets(whole: bool):
                 for set_id, tokens in zip(ids, sets, strict=True):
                     new = set_id not in seen
                     seen.add(set_id)
-                    shown.append(tokens[: (len(tokens) if whole else _prefix_size(len(tokens))) * new])
+                    shown.append(tokens if whole else tokens[: _prefix_size(len(tokens)) * new])
                 offsets = np.cumsum([0, *map(len, shown)]).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(offsets, np.concatenate(shown).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
