@@ -53,6 +53,12 @@ def _null_safe_anti(stored: DataFrame, delivered: DataFrame, key: list[str]) ->
     return stored.join(keys, cond, "left_anti")
 
 
+def refuse_conflicts(rows: DataFrame, feed: Feed) -> None:
+    """Fail if a drop holds two different rows for one key; ``rows`` are conformed rows."""
+    if key_conflicts(rows, feed).limit(1).count() > 0:
+        raise FeedConflictError(f"{feed.name}: a key holds different rows within one drop")
+
+
 def load_feed(
     spark: SparkSession, lake: Lake, feed: Feed, raw: DataFrame, drops: list[str], run: RunStamp
 ) -> list[str]:
@@ -65,8 +71,7 @@ def load_feed(
     before = partition_fingerprints(stored, DROP_COLUMN, compared)
 
     if feed.mode == UPSERT and feed.conflict_check:
-        if key_conflicts(delivered, feed).limit(1).count() > 0:
-            raise FeedConflictError(f"{feed.name}: a key holds different rows within one drop")
+        refuse_conflicts(delivered, feed)
     new = stamp(delivered, run)
     if before and feed.mode == UPSERT:
         # Stored rows whose key is not delivered again stay.  The result reads

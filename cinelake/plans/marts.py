@@ -245,8 +245,12 @@ def build_dated_mart(spark: SparkSession, silver: SilverReader, lake: Lake, tabl
 
 
 def rebuild_finance(spark: SparkSession, silver: SilverReader, lake: Lake) -> DataFrame:
-    """Rebuild the finance table in full and return its stored rows."""
-    overwrite_table(movie_finance(silver), lake.gold(FINANCE_TABLE))
+    """Rebuild the finance table in full and return its stored rows.
+
+    The new rows are complete in a folder of their own before the old ones are
+    replaced, so a build that fails leaves the table as it was.
+    """
+    overwrite_table(materialize(movie_finance(silver), lake.scratch(FINANCE_TABLE)), lake.gold(FINANCE_TABLE))
     return read_table(spark, lake.gold(FINANCE_TABLE), GOLD_SCHEMAS[FINANCE_TABLE])
 
 

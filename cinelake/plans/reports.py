@@ -16,8 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.money import report_date, round_money
+from cinelake.operators.dimensions import resolve_names
 from cinelake.plans import sql
+from cinelake.plans.ingest import refuse_conflicts
 from cinelake.plans.marts import FINANCE_CTES, movie_finance, raw_silver
+from cinelake.plans.silver import film_latest_state, last_drop
+from cinelake.sources.feeds import MOVIE, MOVIE_LANGUAGE
+from cinelake.sources.raw import read_raw
 
 
 def finance_report(
@@ -59,6 +64,26 @@ def finance_report(
     return out.limit(top) if top is not None else out
 
 
+def original_language_report(films: DataFrame, links: DataFrame, languages: DataFrame, roles: DataFrame) -> DataFrame:
+    """Films, budget and revenue per original language, by total revenue descending.
+
+    ``films`` has one row per film, ``links`` are raw film-language links with
+    their role, ``languages`` and ``roles`` have one name per id.  Links are
+    reduced to distinct films per language name before money is joined, so a
+    film counts once per language however often it was linked.
+    """
+    original = roles.where(F.lower(F.trim("language_role")) == "original").select(F.col("role_id").alias("languageRoleId"))
+    names = languages.select(F.col("language_id").alias("languageId"), "language_name")
+    spoken = links.join(original, "languageRoleId", "left_semi").join(names, "languageId")
+    spoken = spoken.select(F.col("movieId").alias("movie_id"), "language_name").distinct()
+    grouped = spoken.join(films.select("movie_id", "budget", "revenue"), "movie_id").groupBy("language_name").agg(
+        F.count(F.lit(1)).alias("count_movies"),
+        F.sum("budget").alias("total_budget"), round_money(F.avg("budget")).alias("avg_budget"),
+        F.sum("revenue").alias("total_revenue"), round_money(F.avg("revenue")).alias("avg_revenue"),
+    )
+    return grouped.orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("language_name"))
+
+
 COUNTRY = ["country_name"]
 COMPANY = ["company_name"]
 COMPANY_YEAR = ["company_name", "year_release_date"]
@@ -115,6 +140,18 @@ def run_top_company_years(spark: SparkSession, source_dir: str) -> DataFrame:
     return finance_report(_finance(spark, source_dir), COMPANY_YEAR, years=PERIOD, top=TOP)
 
 
+def run_original_language(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Film count, budget and revenue per original language; fails if a drop holds two rows for one film."""
+    silver, drop = raw_silver(spark, source_dir), last_drop(spark, source_dir)
+    refuse_conflicts(silver("movie"), MOVIE)
+    return original_language_report(
+        film_latest_state(silver("movie")),
+        read_raw(spark, source_dir, MOVIE_LANGUAGE),
+        resolve_names(silver("language"), "language_id", "language_name", as_of=drop),
+        resolve_names(silver("language_role"), "role_id", "language_role", as_of=drop),
+    )
+
+
 # ---- reference SQL ----------------------------------------------------------
 
 
@@ -147,3 +184,13 @@ TOP_COUNTRIES_SQL = _report_sql(COUNTRY, top=TOP)
 TOP_COUNTRIES_PERIOD_SQL = _report_sql(COUNTRY, years=PERIOD, top=TOP)
 TOP_COMPANIES_SQL = _report_sql(COMPANY, top=TOP)
 TOP_COMPANY_YEARS_SQL = _report_sql(COMPANY_YEAR, years=PERIOD, top=TOP)
+ORIGINAL_LANGUAGE_SQL = sql.with_ctes(
+    sql.SILVER_MOVIE_CTE, sql.LATEST_FILMS_CTE,
+    sql.resolved_cte("languages", "raw_language", "languageId", "languageName", "language_id", "language_name", as_of=sql.LAST_DROP),
+    sql.resolved_cte("roles", "raw_language_role", "roleId", "languageRole", "role_id", "language_role", as_of=sql.LAST_DROP),
+) + f"""SELECT language_name, count(*) AS count_movies, sum(budget) AS total_budget, {_money_sql('budget')} AS avg_budget,
+  sum(revenue) AS total_revenue, {_money_sql('revenue')} AS avg_revenue
+FROM (SELECT DISTINCT l.movieId AS movie_id, n.language_name FROM raw_movie_language l
+      JOIN roles r ON l.languageRoleId = r.role_id AND lower(trim(r.language_role)) = 'original'
+      JOIN languages n ON l.languageId = n.language_id) s
+JOIN latest_films USING (movie_id) GROUP BY language_name ORDER BY total_revenue DESC NULLS LAST, language_name"""

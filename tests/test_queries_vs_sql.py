@@ -6,7 +6,7 @@ import pytest
 
 from data_paths import data_dir
 from oracle import assert_same
-from cinelake.plans import catalogue, changes, gold, history, ingest, marts, monitoring, reports
+from cinelake.plans import catalog_tables, catalogue, changes, filmography, gold, history, ingest, marts, monitoring, reports
 
 CASES = {
     "mart_movie_genre_language": (marts.run_movie_genre_language, marts.MOVIE_GENRE_LANGUAGE_SQL),
@@ -42,13 +42,18 @@ CASES = {
     "company_renames": (monitoring.run_company_renames, monitoring.COMPANY_RENAMES_SQL),
     "credits_per_person": (monitoring.run_credits_per_person, monitoring.CREDITS_PER_PERSON_SQL),
     "validate_movie_feed": (monitoring.run_validate_movie_feed, monitoring.VALIDATE_MOVIE_FEED_SQL),
+    "genre_extract_table": (catalog_tables.run_genre_extract_table, catalog_tables.GENRE_EXTRACT_SQL),
+    "films_under_several_ids": (filmography.run_films_under_several_ids, filmography.FILMS_UNDER_SEVERAL_IDS_SQL),
     "gold_refresh_drop": (gold.run_gold_refresh_drop, gold.GOLD_REFRESH_DROP_SQL),
 }
 
 # Jobs that load the film or person feed fail on purpose when a drop holds two
 # different rows for one id, which the odd tables contain.
-CLEAN_ONLY = {"ingest_all_drops_incremental": (ingest.run_ingest_all_drops_incremental,
-                                               ingest.INGEST_ALL_DROPS_INCREMENTAL_SQL)}
+CLEAN_ONLY = {
+    "ingest_all_drops_incremental": (ingest.run_ingest_all_drops_incremental, ingest.INGEST_ALL_DROPS_INCREMENTAL_SQL),
+    "mart_filmography": (filmography.run_filmography, filmography.FILMOGRAPHY_SQL),
+    "report_original_language": (reports.run_original_language, reports.ORIGINAL_LANGUAGE_SQL),
+}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
