@@ -148,6 +148,13 @@ def summary(history: DataFrame) -> DataFrame:
     )
 
 
+def rewind(history: DataFrame, version: int) -> DataFrame:
+    """The history as it was right after ``version``: later rows go, rows closed later are open again."""
+    closed = F.col("to_version") <= F.lit(version)
+    reopened = {c: F.when(closed, F.col(c)) for c in ("to_version", "to_ts", "closed_by")}
+    return history.where(F.col("from_version") <= F.lit(version)).withColumns(reopened)
+
+
 def expire(history: DataFrame, cutoff: datetime) -> DataFrame:
     """Drop rows superseded at or before ``cutoff``; current rows always stay."""
     return history.where(F.col("to_ts").isNull() | (F.col("to_ts") > moment(cutoff)))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cinelake.config import Lake
 from cinelake.operators import history as hist
 from cinelake.operators.dedupe import latest_per_key
+from cinelake.operators.fingerprint import partition_fingerprints
 from cinelake.plans import sql
 from cinelake.plans.silver import FILM_COLUMNS, drop_dates, film_latest_state, latest_films, silver_from_raw
 from cinelake.sinks.tables import materialize, overwrite_table, read_table
@@ -105,51 +106,78 @@ HISTORY_SCHEMA = (
 )
 
 
-def applied_versions(history: DataFrame, drops: list[str]) -> int:
-    """How many of ``drops`` the stored history already holds as versions 1..k (0 to rebuild).
+VERSIONS_SCHEMA = "version INT, file_date STRING, films BIGINT, content DECIMAL(38,0)"
+HORIZON_SCHEMA = "version INT, cutoff STRING"
+SUMMARY_SCHEMA = "version INT, ts TIMESTAMP, operation STRING, rows_opened BIGINT, rows_closed BIGINT"
+
+
+def delivered_versions(silver_movie: DataFrame, drops: list[str]) -> list[tuple]:
+    """``version, file_date, films, content`` of each drop: what a version was, or will be, made from."""
+    films = silver_movie.where(F.col("movie_id").isNotNull())
+    prints = partition_fingerprints(films, "file_date", FILM_COLUMNS)
+    return [(v, d, *prints.get(d, (0, None))) for v, d in enumerate(drops, start=1)]
 
-    The stored versions must be exactly the first k drops at their times;
-    anything else (a drop inserted before the last applied one) rebuilds.
-    """
-    summary = hist.summary(history).select("version", F.date_format("ts", "yyyy-MM-dd HH:mm").alias("ts")).collect()
-    stamps = {r.version: r.ts for r in summary}
-    k = max(stamps, default=0)
-    if k > len(drops) or any(stamps.get(v) not in (None, f"{drops[v - 1]} 00:00") for v in range(1, k + 1)):
-        return 0
-    return k
 
+def stored_horizon(spark: SparkSession, lake: Lake) -> tuple[int | None, datetime | None]:
+    """The oldest version and instant that can still be read from the stored history; None before any expiry."""
+    row = read_table(spark, lake.history("movie_horizon"), HORIZON_SCHEMA).first()
+    return (row.version, datetime.fromisoformat(row.cutoff)) if row else (None, None)
 
-def stored_film_history(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
+
+def stored_film_history(spark: SparkSession, source_dir: str, lake: Lake) -> DataFrame:
     """The stored film history, brought up to date with the raw film table.
 
-    Versions already stored are kept; only drops after the last applied
-    version are applied, so re-running with no new drop changes nothing.
+    What each version was made from is kept beside the history.  Versions up to
+    the first drop that was corrected, inserted or added since then stay; the
+    later ones are applied again.  If that drop is older than what expiry left,
+    the history is built anew and is whole again.
     """
     silver = silver_from_raw(spark, source_dir, "movie")
-    lake = Lake.for_job(spark, source_dir, job)
     drops = drop_dates(spark, source_dir)
+    wanted = delivered_versions(silver, drops)
     path = lake.history("movie")
     stored = read_table(spark, path, HISTORY_SCHEMA)
-    applied = applied_versions(stored, drops)
-    if applied == len(drops) and applied > 0:
+    applied = [tuple(r) for r in read_table(spark, lake.history("movie_versions"), VERSIONS_SCHEMA).orderBy("version").collect()]
+    if applied == wanted:
         return stored
-    base = stored if applied else None
-    history = build_film_history(silver, drops, lake.scratch("movie_versions"), base, applied)
-    overwrite_table(history, path)
+    kept = next((i for i, (old, new) in enumerate(zip(applied, wanted)) if old != new), min(len(applied), len(wanted)))
+    horizon, _ = stored_horizon(spark, lake)
+    if horizon is not None and kept < horizon:
+        kept = 0
+        overwrite_table(spark.createDataFrame([], HORIZON_SCHEMA), lake.history("movie_horizon"))
+    base = materialize(hist.rewind(stored, kept), lake.scratch("movie_rewound")) if kept else None
+    overwrite_table(build_film_history(silver, drops, lake.scratch("movie_versions"), base, kept), path)
+    overwrite_table(spark.createDataFrame(wanted, VERSIONS_SCHEMA), lake.history("movie_versions"))
     return read_table(spark, path, HISTORY_SCHEMA)
 
 
+def expire_film_history(spark: SparkSession, lake: Lake, history: DataFrame, cutoff: datetime) -> DataFrame:
+    """Save the summary, then drop stored rows superseded at or before ``cutoff``; returns what is left.
+
+    Summary lines up to the horizon of an earlier expiry are those saved then,
+    as the rows that they counted are gone.
+    """
+    before, earlier = stored_horizon(spark, lake)
+    lines = hist.summary(history)
+    if before is not None:
+        saved = read_table(spark, lake.history("movie_summary"), SUMMARY_SCHEMA)
+        lines = saved.where(F.col("version") <= before).unionByName(lines.where(F.col("version") > before))
+    lines = materialize(lines, lake.scratch("movie_summary"))
+    overwrite_table(lines, lake.history("movie_summary"))
+    if earlier is None or cutoff > earlier:
+        oldest = lines.where(F.col("ts") <= hist.moment(cutoff)).agg(F.max("version")).first()[0] or 0
+        horizon = spark.createDataFrame([(oldest, cutoff.isoformat(sep=" "))], HORIZON_SCHEMA)
+        overwrite_table(horizon, lake.history("movie_horizon"))
+    expired = materialize(hist.expire(history, cutoff), lake.scratch("movie_expired"))
+    overwrite_table(expired, lake.history("movie"))
+    return read_table(spark, lake.history("movie"), HISTORY_SCHEMA)
+
+
 def seed_history(films: DataFrame, ts: datetime) -> DataFrame:
     """Version 0 of a history over the current film table."""
     return hist.seed(films.select(*FILM_COLUMNS), ts)
 
 
-def retention_horizon(history: DataFrame, cutoff: datetime) -> int:
-    """The oldest version still whole after expiring at ``cutoff``: the one current at the cutoff."""
-    versions = hist.summary(history).where(F.col("ts") <= F.lit(cutoff)).agg(F.max("version")).first()[0]
-    return versions or 0
-
-
 # ---- jobs over raw tables ---------------------------------------------------
 
 AS_OF_VERSION = 5
@@ -164,41 +192,42 @@ def run_history_seed(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*OUTPUT)
 
 
+def _shared_history(spark: SparkSession, source_dir: str) -> tuple[Lake, DataFrame]:
+    """The one history that all reading jobs share, up to date."""
+    lake = Lake.for_job(spark, source_dir, "film_history")
+    return lake, stored_film_history(spark, source_dir, lake)
+
+
 def run_film_history_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """The film table's row history, one version per drop."""
-    return stored_film_history(spark, source_dir, "film_history_build").select(*OUTPUT)
+    return _shared_history(spark, source_dir)[1].select(*OUTPUT)
 
 
 def run_history_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One line per version of the film history."""
-    history = stored_film_history(spark, source_dir, "history_summary")
-    return hist.summary(history)
+    return hist.summary(_shared_history(spark, source_dir)[1])
 
 
 def run_as_of_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """The film table at version 5."""
-    history = stored_film_history(spark, source_dir, "as_of_version")
-    return hist.as_of_version(history, AS_OF_VERSION)
+    lake, history = _shared_history(spark, source_dir)
+    return hist.as_of_version(history, AS_OF_VERSION, stored_horizon(spark, lake)[0])
 
 
 def run_as_of_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
     """The film table at noon three days after the fifth drop."""
     drops = drop_dates(spark, source_dir)
-    history = stored_film_history(spark, source_dir, "as_of_timestamp")
+    lake, history = _shared_history(spark, source_dir)
     instant = drop_time(drops[min(AS_OF_VERSION, len(drops)) - 1]) + timedelta(days=3, hours=12)
-    return hist.as_of_timestamp(history, instant)
+    return hist.as_of_timestamp(history, instant, stored_horizon(spark, lake)[1])
 
 
 def run_history_expire(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Expire superseded rows older than a week before the latest drop; the summary is saved first."""
-    drops = drop_dates(spark, source_dir)
+    """Expire rows superseded a week or more before the latest drop, in a history of this job's own."""
     lake = Lake.for_job(spark, source_dir, "history_expire")
-    history = stored_film_history(spark, source_dir, "history_expire")
-    overwrite_table(hist.summary(history), lake.history("movie_summary"))
-    cutoff = drop_time(drops[-1]) - RETENTION
-    expired = materialize(hist.expire(history, cutoff), lake.scratch("movie_expired"))
-    overwrite_table(expired, lake.history("movie"))
-    return spark.read.parquet(lake.history("movie")).select(*OUTPUT)
+    history = stored_film_history(spark, source_dir, lake)
+    cutoff = drop_time(drop_dates(spark, source_dir)[-1]) - RETENTION
+    return expire_film_history(spark, lake, history, cutoff).select(*OUTPUT)
 
 
 # ---- reference SQL ----------------------------------------------------------

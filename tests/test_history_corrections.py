@@ -1,0 +1,51 @@
+from datetime import datetime, timedelta
+
+import pytest
+
+from cinelake.config import Lake
+from cinelake.operators import history as hist
+from cinelake.plans import history
+from cinelake.sinks.tables import read_table
+
+#: Three weekly drops of two films; texts as the film feed delivers them.
+DROPS = ["2024-01-01", "2024-01-08", "2024-01-15"]
+COLUMNS = ("movieId BIGINT, title STRING, budget STRING, homepage STRING, overview STRING, popularity STRING, "
+           "yearReleaseDate STRING, releaseDate STRING, revenue STRING, durationTime STRING, movieStatus STRING, "
+           "tagline STRING, voteAverage STRING, voteCount STRING, file_date STRING")
+
+
+def deliver(spark, folder, budgets):
+    """Films 1 and 2 in every drop; film 1 has the given budget in each."""
+    rest = (None, None, "1.0", "2010", "2010-05-01", "5", "90", None, None, "7.1", "12")
+    rows = [(1, "One", b, *rest, d) for b, d in zip(budgets, DROPS)] + [(2, "Two", "7", *rest, d) for d in DROPS]
+    spark.createDataFrame(rows, COLUMNS).write.mode("overwrite").parquet(f"{folder}/raw_movie.parquet")
+
+
+def versions(df):
+    return sorted((r.from_version, r.to_version, r.budget) for r in df.where("movie_id = 1").collect())
+
+
+def test_a_corrected_drop_reaches_the_history(spark, tmp_path):
+    folder, lake = str(tmp_path / "raw"), Lake(str(tmp_path / "lake"))
+    deliver(spark, folder, ["1", "2", "3"])
+    assert versions(history.stored_film_history(spark, folder, lake)) == [(1, 2, 1.0), (2, 3, 2.0), (3, None, 3.0)]
+    deliver(spark, folder, ["1", "1", "3"])
+    assert versions(history.stored_film_history(spark, folder, lake)) == [(1, 3, 1.0), (3, None, 3.0)]
+
+
+def test_expiring_twice_keeps_the_summary_and_old_reads_are_refused(spark, tmp_path):
+    folder, lake = str(tmp_path / "raw"), Lake(str(tmp_path / "lake"))
+    deliver(spark, folder, ["1", "2", "3"])
+    cutoff = datetime(2024, 1, 8)
+    whole = sorted(map(tuple, hist.summary(history.stored_film_history(spark, folder, lake)).collect()))
+    for _ in range(2):
+        left = history.expire_film_history(spark, lake, history.stored_film_history(spark, folder, lake), cutoff)
+        assert versions(left) == [(2, 3, 2.0), (3, None, 3.0)]
+        assert sorted(map(tuple, read_table(spark, lake.history("movie_summary"), history.SUMMARY_SCHEMA).collect())) == whole
+    version, instant = history.stored_horizon(spark, lake)
+    assert (version, instant) == (2, cutoff)
+    with pytest.raises(hist.RetentionError):
+        hist.as_of_version(left, 1, version)
+    with pytest.raises(hist.RetentionError):
+        hist.as_of_timestamp(left, cutoff - timedelta(hours=1), instant)
+    assert hist.as_of_version(left, 2, version).count() == 2
