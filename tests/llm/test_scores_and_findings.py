@@ -1,5 +1,6 @@
 import re
 
+import numpy as np
 from odd_rows import TEXTS, frame, words
 
 from cinelake.llm import decontamination, language_model, licences, personal_data, sharding, toxicity
@@ -61,6 +62,20 @@ def test_language_model_prefers_the_order_it_was_trained_on(spark):
     assert (scored[3].n_words, scored[3].log_probability, scored[3].per_word) == (0, 0.0, None) == (scored[4].n_words, scored[4].log_probability, scored[4].per_word)
 
 
+def test_every_word_has_a_probability_of_its_own(spark):
+    # All but the fillers end alike, so they share a class; the words are made up.
+    fillers = " ".join(f"f{i}x" for i in range(language_model.COMMON)) + " "
+    docs = frame(spark, {i: fillers * 3 + "baring " * 2 + "doring" * (i == 0) for i in range(8)})
+    asked = frame(spark, {1: "f1x baring f2x", 2: "f1x doring f2x", 3: "f1x zzqing f2x"})
+    scores = []
+    for known_from in (language_model.KNOWN_FROM, 1):
+        model = language_model.fit(docs, known_from=known_from)
+        scores.append({r.doc_id: r.log_probability for r in language_model.score_documents(asked, model).collect()})
+    # Counts of 16, 1 and 0, each with one added.
+    assert np.allclose([scores[0][1] - scores[0][2], scores[0][2] - scores[0][3]], np.log([17 / 2, 2]), atol=1e-3)
+    assert np.allclose([scores[0][i] for i in (1, 2, 3)], [scores[1][i] for i in (1, 2, 3)], atol=1e-3)
+
+
 def test_licence_notices_are_named(spark):
     docs = frame(spark, TEXTS | {20: "text here\nReleased under the MIT License.\nmore text", 21: "Licensed under CC BY-NC 4.0."})
     found = {(r.doc_id, r.paragraph, r.licence) for r in licences.find_licences(docs).collect()}
