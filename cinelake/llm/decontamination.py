@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm import key_filter
-from cinelake.llm.storage import documents
+from cinelake.llm.storage import Workspace, documents
 
-#: Windows of twelve words; a mask compares the words marked 1.  Each position is left out by one of the masks.
-MASKS = ("110110110111", "101101111011", "011011101101")
+#: A mask compares the words marked 1.  These are all ways to have three of four neighbouring words.  If 0.6 of at
+#: least twelve words are at their places, three of some four neighbours are, so no replaced words hide an item.
+MASKS = ("111", "1101", "1011")
+#: Shorter items match nothing.
+LEAST_WORDS = 12
 #: The least share of an item's words that must stand at their places.
 LEAST_OVERLAP = 0.6
 
@@ -26,48 +29,56 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(words: Column, masks: tuple[str, ...]) -> Column:
-    """``array<struct<mask,...>>`` flattened to one array of seeds a mask, in order of position."""
-    span = len(masks[0])
-    starts = F.when(F.size(words) >= span, F.sequence(F.lit(0), F.size(words) - span))
+def _seeds(words: Column) -> Column:
+    """For each position the seeds ``m0, m1, ...`` that start there, one a mask; null where a mask reaches past the end."""
 
     def hashed(mask: str) -> Column:
-        used = [i for i, bit in enumerate(mask) if bit == "1"]
-        return F.transform(starts, lambda at: F.xxhash64(F.lit(mask), *[F.get(words, at + i) for i in used]))
+        starts = F.when(F.size(words) >= len(mask), F.sequence(F.lit(0), F.size(words) - len(mask)))
+        return F.transform(starts, lambda at: F.xxhash64(F.lit(mask), *[F.get(words, at + i) for i in _compared(mask)]))
 
-    return F.arrays_zip(*[hashed(m).alias(f"m{i}") for i, m in enumerate(masks)])
+    return F.arrays_zip(*[hashed(m).alias(f"m{i}") for i, m in enumerate(MASKS)])
 
 
-def _exploded(rows: DataFrame, key: str, masks: tuple[str, ...]) -> DataFrame:
-    """``key, at, seed``: every seed of every row."""
-    by_place = rows.select(key, F.posexplode(_seeds(F.col("words"), masks)).alias("at", "seeds"))
-    return by_place.select(key, "at", F.explode(F.array(*[f"seeds.m{i}" for i in range(len(masks))])).alias("seed"))
+def _compared(mask: str) -> list[int]:
+    return [i for i, bit in enumerate(mask) if bit == "1"]
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS, least_overlap: float = LEAST_OVERLAP) -> DataFrame:
+def _item_seeds(items: DataFrame) -> DataFrame:
+    """``item_id, item_words, item_at, seed, places``: every seed of every item with the places that it compares."""
+    by_place = items.select("item_id", F.size("words").alias("item_words"), F.posexplode(_seeds(F.col("words"))).alias("item_at", "seeds"))
+    each = [F.struct(F.col(f"seeds.m{i}").alias("seed"), F.array(*[F.col("item_at") + k for k in _compared(m)]).alias("places")) for i, m in enumerate(MASKS)]
+    return by_place.select("item_id", "item_words", "item_at", F.inline(F.array(*each))).where("seed IS NOT NULL")
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least_overlap: float = LEAST_OVERLAP) -> DataFrame:
     """One row per document and benchmark item that it holds: ``doc_id, item_id, matched, item_words, overlap``.
 
-    Items with fewer words than a window, null texts and rows without an id
+    Items with fewer than twelve words, null texts and rows without an id
     match nothing.  Repeated rows count once, other columns are ignored, and
     empty tables give an empty result.
     """
-    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).where("item_id IS NOT NULL").distinct()
-    seeds = _exploded(items, "item_id", masks).select("item_id", F.col("at").alias("item_at"), "seed").distinct()
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).where("item_id IS NOT NULL").distinct().where(F.size("words") >= LEAST_WORDS)
+    seeds = _item_seeds(items)
     texts = docs.where("doc_id IS NOT NULL")
 
-    rows = texts.select("doc_id", word_hashes(F.col("text")).alias("words"))
+    by_place = texts.select("doc_id", word_hashes(F.col("text")).alias("words")).select("doc_id", F.posexplode(_seeds(F.col("words"))).alias("at", "seeds"))
+    rows = by_place.select("doc_id", "at", F.explode(F.array(*[f"seeds.m{i}" for i in range(len(MASKS))])).alias("seed"))
     known = key_filter.filter_words(seeds.select(key_filter.cell(F.col("seed")).alias("cell")))
-    maybe = key_filter.probe(_exploded(rows, "doc_id", masks), known, key_filter.cell(F.col("seed")), "hit").where("hit").drop("hit")
-    laid = maybe.join(seeds, "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    maybe = key_filter.probe(rows, known, key_filter.cell(F.col("seed")), "hit").where("hit").drop("hit")
+    hits = maybe.join(seeds, "seed").withColumn("shift", F.col("at") - F.col("item_at"))
+    touched = hits.groupBy("doc_id", "item_id", "item_words", "shift").agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("touched"))
+    # Where 0.6 of the words match, seeds touch a fifth of them at least.
+    laid = touched.where(5 * F.size("touched") >= F.col("item_words"))
+    laid = Workspace(docs.sparkSession, "leaks").store(laid, "laid")
 
     hit_ids = laid.select(key_filter.cell(F.xxhash64("doc_id")).alias("cell"))
     with_hits = key_filter.probe(texts.select("doc_id", "text"), key_filter.filter_words(hit_ids), key_filter.cell(F.xxhash64("doc_id")), "hit").where("hit")
     compared = (
-        laid.join(with_hits.select("doc_id", word_hashes(F.col("text")).alias("words")), "doc_id")
-        .join(items.select("item_id", F.col("words").alias("item")), "item_id")
+        laid.join(items.select("item_id", F.col("words").alias("item")), "item_id")
+        .join(with_hits.select("doc_id", word_hashes(F.col("text")).alias("words")), "doc_id")
     )
     same = F.filter(F.sequence(F.lit(0), F.size("item") - 1), lambda i: F.get("words", i + F.col("shift")) == F.get("item", i))
-    found = compared.select("doc_id", "item_id", F.size(same).alias("matched"), F.size("item").alias("item_words"))
+    found = compared.select("doc_id", "item_id", F.size(same).alias("matched"), "item_words")
     best = found.groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched"), F.max("item_words").alias("item_words"))
     return best.withColumn("overlap", F.col("matched") / F.col("item_words")).where(F.col("overlap") >= least_overlap)
 

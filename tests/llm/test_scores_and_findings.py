@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -17,6 +18,19 @@ def test_benchmark_items_are_found_despite_replaced_words(spark):
     assert {r.doc_id for r in kept.collect()} == set(TEXTS) - {12, 13}
 
 
+def test_benchmark_items_are_found_down_to_the_least_overlap(spark):
+    # Made-up items of which two words in five are replaced at random places.
+    texts, items = {}, []
+    for n in range(60):
+        item = words(500 + n, 15 + n % 5 * 10)
+        items.append((n, " ".join(item)))
+        for at in random.Random(n).sample(range(len(item)), len(item) * 2 // 5):
+            item[at] = f"other{at}"
+        texts[n] = " ".join(words(900 + n, 20) + item + words(700 + n, 20))
+    found = decontamination.find_leaks(frame(spark, texts), spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(n, n) for n in range(60)}
+
+
 def test_personal_data_spans(spark):
     # Addresses and numbers made up for this test.
     text = "é mail a.b@c.example.org_x@d.org, 10.0.0.256 or 10.0.0.25; card 4111 1111 1111 1111, call +1 (555) 010-9999; iban GB82 WEST 1234 5698 7654 32"
