@@ -28,15 +28,16 @@ class Encoder:
 
     Such a tokenizer always starts a new token at a space that follows other
     text, so a text's ids are those of its pieces between such spaces, and each
-    piece that comes again costs one look-up.  Names of special tokens inside a
-    text are ordinary text.
+    piece that comes again costs one look-up.  The name of an added token, such
+    as that of the end of a text, becomes that token's id; it may span pieces, so
+    the tokenizer gets texts with such a name whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
         self._letters = {ord(c): "".join(map(_byte_name, c.encode())) for c in map(chr, range(192, 256))}
 
@@ -61,6 +62,8 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
+        if any(name in text for name in self._added):
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if _RUN.search(text):
             pieces = _WORD_START.split(text)
         else:

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from odd_rows import TEXTS, frame
+from tokenizers import Tokenizer
 
 from cinelake.llm import packing, token_files
 from cinelake.llm.storage import Workspace
@@ -28,6 +29,13 @@ def test_ids_are_those_of_the_whole_text(text):
     assert np.frombuffer(own.encode(text), "<u4").tolist() == whole(own, text)
 
 
+def test_the_name_of_an_added_token_becomes_its_id(encoder):
+    plain = Tokenizer.from_file(packing.tokenizer_file())
+    for text in ("<|endoftext|>", "a <|endoftext|> b", "one two<|endoftext|>\n  three"):
+        ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+        assert plain.token_to_id("<|endoftext|>") in ids and ids == plain.encode(text, add_special_tokens=False).ids
+
+
 def _best_fit(lengths, capacity):
     rooms = []
     for length in sorted(lengths, reverse=True):
