@@ -21,6 +21,8 @@ MASKS = ("111", "1101", "1011")
 LEAST_WORDS = 12
 #: The least share of an item's words that must stand at their places.
 LEAST_OVERLAP = 0.6
+#: So many words of an item in a row are a leak, however long the item is.
+LONG_STRETCH = 20
 
 
 def word_hashes(text: Column) -> Column:
@@ -53,6 +55,9 @@ def _item_seeds(items: DataFrame) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_overlap: float = LEAST_OVERLAP) -> DataFrame:
     """One row per document and benchmark item that it holds: ``doc_id, item_id, matched, item_words, overlap``.
 
+    Words that were added or left out move the rest of an item; its parts count
+    together if they are moved by less than half its length.  A document also
+    holds an item if it has twenty words of it in a row, whatever the overlap.
     Items with fewer than twelve words, null texts and rows without an id
     match nothing.  Repeated rows count once, other columns are ignored, and
     empty tables give an empty result.
@@ -67,8 +72,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_overlap: float = LEA
     maybe = key_filter.probe(rows, known, key_filter.cell(F.col("seed")), "hit").where("hit").drop("hit")
     hits = maybe.join(seeds, "seed").withColumn("shift", F.col("at") - F.col("item_at"))
     touched = hits.groupBy("doc_id", "item_id", "item_words", "shift").agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("touched"))
+    # Two shifts that differ by less than half an item's length have one of their two stretches in common.
+    half = F.floor(2 * F.col("shift") / F.col("item_words"))
+    near = touched.withColumn("near", F.explode(F.array(half, half - 1))).groupBy("doc_id", "item_id", "item_words", "near")
+    united = near.agg(F.array_distinct(F.flatten(F.collect_list("touched"))).alias("touched"), F.collect_set("shift").alias("shifts"))
     # Where 0.6 of the words match, seeds touch a fifth of them at least.
-    laid = touched.where(5 * F.size("touched") >= F.col("item_words"))
+    laid = united.where(F.size("touched") >= F.least(F.col("item_words") / 5, F.lit(LONG_STRETCH)))
     laid = Workspace(docs.sparkSession, "leaks").store(laid, "laid")
 
     hit_ids = laid.select(key_filter.cell(F.xxhash64("doc_id")).alias("cell"))
@@ -77,10 +86,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_overlap: float = LEA
         laid.join(items.select("item_id", F.col("words").alias("item")), "item_id")
         .join(with_hits.select("doc_id", word_hashes(F.col("text")).alias("words")), "doc_id")
     )
-    same = F.filter(F.sequence(F.lit(0), F.size("item") - 1), lambda i: F.get("words", i + F.col("shift")) == F.get("item", i))
-    found = compared.select("doc_id", "item_id", F.size(same).alias("matched"), "item_words")
-    best = found.groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched"), F.max("item_words").alias("item_words"))
-    return best.withColumn("overlap", F.col("matched") / F.col("item_words")).where(F.col("overlap") >= least_overlap)
+
+    def marks(shift: Column) -> Column:
+        """A 1 for each word of the item that is at its place or touched by a seed, else a 0."""
+        there = lambda i: F.array_contains("touched", i) | F.get("words", i + shift).eqNullSafe(F.get("item", i))
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.size("item") - 1), lambda i: F.when(there(i), "1").otherwise("0")), "")
+
+    found = compared.select("doc_id", "item_id", "item_words", F.explode(F.transform("shifts", marks)).alias("marks"))
+    matched, stretch = F.length(F.replace("marks", F.lit("0"), F.lit(""))), F.contains("marks", F.lit("1" * LONG_STRETCH))
+    best = found.groupBy("doc_id", "item_id").agg(F.max(matched).alias("matched"), F.max("item_words").alias("item_words"), F.max(stretch).alias("stretch"))
+    overlap = best.withColumn("overlap", F.col("matched") / F.col("item_words"))
+    return overlap.where((F.col("overlap") >= least_overlap) | F.col("stretch")).drop("stretch")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -31,6 +31,15 @@ def test_benchmark_items_are_found_down_to_the_least_overlap(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(n, n) for n in range(60)}
 
 
+def test_benchmark_items_are_found_despite_added_and_missing_words(spark):
+    item, long = words(300, 40), words(301, 60)
+    parts = {1: item[:20] + ["added"] + item[20:], 2: item[:19] + item[20:], 3: long[:30], 4: long[:12], 5: item[:10] + words(302, 200) + item[30:]}
+    docs = frame(spark, {i: " ".join(words(400 + i, 30) + part + words(450 + i, 30)) for i, part in parts.items()})
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(long))], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r.matched for r in decontamination.find_leaks(docs, items).collect()}
+    assert found == {(1, 1): 40, (2, 1): 39, (3, 2): 30}
+
+
 def test_personal_data_spans(spark):
     # Addresses and numbers made up for this test.
     text = "é mail a.b@c.example.org_x@d.org, 10.0.0.256 or 10.0.0.25; card 4111 1111 1111 1111, call +1 (555) 010-9999; iban GB82 WEST 1234 5698 7654 32"
