@@ -119,9 +119,9 @@ class _Filter:
 
 def _filter(found: DataFrame) -> np.ndarray:
     """The filter of a table of phrases; its size is fixed, so the driver may hold and broadcast it."""
-    packed = key_filter.filter_words(found.select(key_filter.cell(F.col("phrase"), FILTER_BITS).alias("cell"))).toPandas()
+    packed = key_filter.filter_words(found.select(key_filter.cell(F.col("phrase"), FILTER_BITS).alias("cell"))).toArrow()
     words = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    words[packed["word"].to_numpy(np.int64)] = packed["bits"].to_numpy(np.int64)
+    words[packed["word"].to_numpy()] = packed["bits"].to_numpy()
     return words.view(np.uint64)
 
 
