@@ -37,7 +37,7 @@ REPORTED = 2000
 #: Cells of the filter of frequent phrases, as a power of two: 16 MB.
 FILTER_BITS = 27
 #: Words held by a task before it counts those of one language.
-_WORDS_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 1 << 19
 _WORDS_KNOWN = 300_000
 _PARTS = 64
 
@@ -152,13 +152,18 @@ def _counts(phrases: np.ndarray, shard: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.full(len(found), shard, np.int32)), pa.array(n, pa.int64())], ["phrase", "shard", "n"])
 
 
+def _texts(language: str, words: int, phrases: list[str], counts) -> pa.RecordBatch:
+    columns = [pa.array([language] * len(phrases), pa.string()), pa.array(phrases, pa.string()), pa.array([words] * len(phrases), pa.int32()), pa.array(counts, pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
+
+
 def _count_candidates(candidates) -> Callable:
     """``lang, phrase, words, n`` as text, of phrases in a broadcast filter, and all words of a language as the phrase ''."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = _Filter(candidates.value)
         for language, texts, words, _ in _word_runs(batches, _WORDS_AT_ONCE):
-            phrases, lengths, counts = [""], [0], [int(np.count_nonzero(words))]
+            yield _texts(language, 0, [""], [int(np.count_nonzero(words))])
             for n, hashes in enumerate(_by_length(words, _language_hash(language), LONGEST), start=1):
                 at = np.flatnonzero(wanted(hashes))
                 _, first, group = np.unique(hashes[at], return_index=True, return_inverse=True)
@@ -167,15 +172,9 @@ def _count_candidates(candidates) -> Callable:
                 same = np.ones(len(at), dtype=bool)
                 for i in range(n):
                     same &= words[at + i] == words[starts[group] + i]
-                phrases += [b" ".join(texts[s : s + n]).decode() for s in starts.tolist()]
-                counts += np.bincount(group[same], minlength=len(starts)).tolist()
-                for s in at[~same].tolist():
-                    phrases.append(b" ".join(texts[s : s + n]).decode())
-                    counts.append(1)
-                lengths += [n] * (len(phrases) - len(lengths))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([language] * len(phrases)), pa.array(phrases), pa.array(lengths, pa.int32()), pa.array(counts, pa.int64())], ["lang", "phrase", "words", "n"]
-            )
+                others = at[~same]
+                phrases = [b" ".join(texts[s : s + n]).decode() for s in np.concatenate([starts, others]).tolist()]
+                yield _texts(language, n, phrases, np.concatenate([np.bincount(group[same], minlength=len(starts)), np.ones(len(others), np.int64)]))
 
     return count
 
