@@ -20,7 +20,7 @@ from cinelake.plans import sql
 from cinelake.plans.marts import MOVIE_GENRE_LANGUAGE_SQL as movie_genre_language_sql
 from cinelake.plans.marts import movie_genre_language, raw_silver
 from cinelake.plans.silver import FILM_COLUMNS, film_latest_state, last_drop, latest_films, silver_from_raw
-from cinelake.sinks.tables import materialize, overwrite_table, read_table
+from cinelake.sinks.tables import delete_stored_rows, materialize, overwrite_table, read_table, update_stored_rows
 
 COPY_COLUMNS = ["movie_id", "title", "year_release_date", "release_date", "duration_time"]
 COPY_SCHEMA = (
@@ -36,50 +36,35 @@ def film_copy(films: DataFrame) -> DataFrame:
     return films.select(*COPY_COLUMNS)
 
 
-def rewrite_in_place(spark: SparkSession, path: str, next_rows: DataFrame, partition_by: str | None,
-                     staging: str) -> DataFrame:
-    """Store a table's next contents over it: write them to ``staging``, then replace the whole table.
-
-    A full replacement (not a partition overwrite) so a partition left without
-    rows reads back empty.
-    """
-    overwrite_table(materialize(next_rows, staging), path, partition_by)
-    return read_table(spark, path, COPY_SCHEMA)
-
-
 # ---- update / delete --------------------------------------------------------
 
 DURATION_UPDATES = ((2012, 60), (2013, 100))
 DELETED_YEARS = (2014, 2015)
 
 
-def update_durations(copy: DataFrame, updates=DURATION_UPDATES) -> DataFrame:
-    return ops.update_where(
-        copy, [(F.col("year_release_date") == F.lit(y), {"duration_time": F.lit(m)}) for y, m in updates]
-    )
-
-
-def delete_years(copy: DataFrame, years=DELETED_YEARS) -> DataFrame:
-    return ops.delete_where(copy, F.col("year_release_date").isin(list(years)))
+def duration_updates(updates=DURATION_UPDATES) -> list:
+    return [(F.col("year_release_date") == F.lit(y), {"duration_time": F.lit(m)}) for y, m in updates]
 
 
-def _copy_job(spark: SparkSession, source_dir: str, job: str, change) -> DataFrame:
-    lake = Lake.for_job(spark, source_dir, job)
-    path = lake.path("work", "film_copy")
+def _stored_copy(spark: SparkSession, source_dir: str, job: str) -> str:
+    """Write the working copy, partitioned by release year, and return its path."""
+    path = Lake.for_job(spark, source_dir, job).path("work", "film_copy")
     overwrite_table(film_copy(latest_films(spark, source_dir)), path, "year_release_date")
-    current = read_table(spark, path, COPY_SCHEMA)
-    staged = rewrite_in_place(spark, path, change(current), "year_release_date", lake.scratch("film_copy"))
-    return staged.select(*COPY_COLUMNS)
+    return path
 
 
 def run_update_durations_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Set running times of 2012 and 2013 films on a stored copy, in one step, in place."""
-    return _copy_job(spark, source_dir, "update_durations_by_year", update_durations)
+    """Set running times of 2012 and 2013 films on a stored copy; other years' files stay as they are."""
+    path = _stored_copy(spark, source_dir, "update_durations_by_year")
+    update_stored_rows(spark, path, COPY_SCHEMA, "year_release_date", duration_updates())
+    return read_table(spark, path, COPY_SCHEMA).select(*COPY_COLUMNS)
 
 
 def run_delete_films_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delete 2014 and 2015 films from a stored copy, in place."""
-    return _copy_job(spark, source_dir, "delete_films_by_year", delete_years)
+    """Delete 2014 and 2015 films from a stored copy; other years' files stay as they are."""
+    path = _stored_copy(spark, source_dir, "delete_films_by_year")
+    delete_stored_rows(spark, path, COPY_SCHEMA, "year_release_date", F.col("year_release_date").isin(list(DELETED_YEARS)))
+    return read_table(spark, path, COPY_SCHEMA).select(*COPY_COLUMNS)
 
 
 # ---- merges -----------------------------------------------------------------

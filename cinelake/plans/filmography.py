@@ -18,7 +18,7 @@ from cinelake.plans import sql
 from cinelake.plans.ingest import refuse_conflicts
 from cinelake.plans.marts import SilverReader, raw_silver
 from cinelake.plans.silver import film_latest_state
-from cinelake.sinks.tables import materialize, overwrite_table, read_table
+from cinelake.sinks.tables import discard, materialize, overwrite_table, read_table
 from cinelake.sources.feeds import MOVIE, PERSON
 from cinelake.sources.raw import read_raw
 
@@ -48,7 +48,9 @@ def rebuild_filmography(spark: SparkSession, silver: SilverReader, lake: Lake) -
     refuse_conflicts(silver("movie"), MOVIE)
     refuse_conflicts(silver("person"), PERSON)
     path = lake.gold(FILMOGRAPHY_TABLE)
-    overwrite_table(materialize(filmography(silver), lake.scratch(FILMOGRAPHY_TABLE)), path)
+    scratch = lake.scratch(FILMOGRAPHY_TABLE)
+    overwrite_table(materialize(filmography(silver), scratch), path)
+    discard(spark, scratch)  # people may have to be erased later
     return read_table(spark, path, FILMOGRAPHY_SCHEMA)
 
 

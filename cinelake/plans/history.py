@@ -2,17 +2,26 @@
 
 Drop k (in date order) is version k, at the drop's date at midnight; the film
 table's state at version k is the catalogue's current state over drops up to
-k.  The history is built by applying the drops one after another: each
-version commits only the films that drop delivered, so a film a drop does not
-mention keeps its open row.  Every version is materialised before the next
-(cutting the plan's lineage), and the final history is stored.
+k.  A version is stored as a partition of its own that holds only the films it
+changed, so a new version copies no old row.  Where a row's validity ends is
+found when reading: it is the film's next row.
+
+Each partition also has a line about its version, a row without ``movie_id``:
+how many rows it opened and closed, and a digest of all drops up to it.  A
+version is complete once its line is there, and is applied again when the drops
+no longer give that digest.  So a failed or half-finished write is made good by
+the next run, and a corrected drop reaches every version after it.
+
+Expiry folds the oldest partitions into one, which holds each film's last row
+among them, and leaves the files of later versions alone.
 """
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.config import Lake
@@ -20,157 +29,163 @@ from cinelake.operators import history as hist
 from cinelake.operators.dedupe import latest_per_key
 from cinelake.operators.fingerprint import partition_fingerprints
 from cinelake.plans import sql
-from cinelake.plans.silver import FILM_COLUMNS, drop_dates, film_latest_state, latest_films, silver_from_raw
-from cinelake.sinks.tables import materialize, overwrite_table, read_table
+from cinelake.plans.silver import FILM_COLUMNS, drop_dates, latest_films, silver_rows
+from cinelake.sinks.tables import empty_partitions, materialize, overwrite_table, read_table, replace_partitions
+from cinelake.sources.raw import only_drops, read_raw
 
 OUTPUT = FILM_COLUMNS + ["from_version", "to_version", "from_ts", "to_ts"]
 RETENTION = timedelta(days=7)
+OPERATION = "MERGE"
+
+STORED_SCHEMA = (
+    "movie_id BIGINT, title STRING, budget DOUBLE, popularity DOUBLE, year_release_date INT, release_date DATE, "
+    "revenue DOUBLE, vote_average DOUBLE, duration_time INT, vote_count INT, from_version INT, from_ts TIMESTAMP, "
+    "drops STRING, rows_opened BIGINT, rows_closed BIGINT, version INT"
+)
 
 
 def drop_time(drop: str) -> datetime:
     return datetime.strptime(drop, "%Y-%m-%d")
 
-
-def apply_drop(history: DataFrame, silver_movie: DataFrame, drop: str, version: int) -> DataFrame:
-    """Commit the films delivered in ``drop`` as ``version``; other films keep their rows."""
-    delivered = film_latest_state(silver_movie.where(F.col("file_date") == F.lit(drop))).select(*FILM_COLUMNS)
-    current = history.where(F.col("to_version").isNull())
-    touched = current.join(delivered.select("movie_id"), "movie_id", "left_semi")
-    untouched = current.join(delivered.select("movie_id"), "movie_id", "left_anti")
-    closed = history.where(F.col("to_version").isNotNull())
-    committed = hist.commit(touched, delivered, ["movie_id"], version, drop_time(drop), "MERGE")
-    return closed.unionByName(untouched).unionByName(committed)
+#: What a version is made from, as delivered.
+_DELIVERED = ["movieId", "title", "budget", "popularity", "yearReleaseDate", "releaseDate", "revenue", "voteAverage", "durationTime", "voteCount"]
 
 
-def build_film_history(silver_movie: DataFrame, drops: list[str], work_dir: str,
-                       history: DataFrame | None = None, applied: int = 0) -> DataFrame:
-    """Apply drops in order as versions ``applied + 1 ..``, continuing ``history`` if given.
+def drop_digests(raw_movie: DataFrame) -> tuple[list[str], list[str]]:
+    """The drops in order, and for each a digest of its films and of all drops before it.
 
-    Each version's history is written to ``work_dir/version=<n>`` and the next
-    version is computed from that table, so the work per version does not
-    grow with the number of versions before it.
+    Delivered text is hashed as it is, in one scan without a shuffle of rows.
     """
-    if history is None:
-        history = hist.empty_history(silver_movie.select(*FILM_COLUMNS))
-    pending = drops[applied:]
-    if not pending:
-        return history
-    # The films each pending drop delivered, one row per film and drop, written
-    # once partitioned by drop: every version then reads only its own partition.
-    delivered = latest_per_key(
-        silver_movie.select(*FILM_COLUMNS, "file_date")
-        .where(F.col("movie_id").isNotNull() & F.col("file_date").isin(pending)),
-        ["movie_id", "file_date"], order="file_date",
-    )
-    staged = f"{work_dir}/deliveries"
-    delivered.write.mode("overwrite").partitionBy("file_date").parquet(staged)
-    by_drop = silver_movie.sparkSession.read.schema(delivered.schema).parquet(staged)
-    for version, drop in enumerate(pending, start=applied + 1):
-        history = materialize(apply_drop(history, by_drop, drop, version), f"{work_dir}/version={version}")
-    return history
-
-
-def history_in_one_pass(spark: SparkSession, silver_movie: DataFrame, drops: list[str]) -> DataFrame:
-    """The same history as applying ``drops`` one after another, computed in one pass.
-
-    A film's state changes only at drops that deliver it with different
-    values, so each film's deliveries are ordered by version and a row opens
-    wherever the values differ from the previous delivery; it closes where
-    the next such row opens.  The windows run per film over at most one row
-    per drop, so a full rebuild costs one shuffle of the film rows instead of
-    one pass per version.
-    """
-    versions = spark.createDataFrame(
-        [(d, v) for v, d in enumerate(drops, start=1)], "file_date string, version int"
-    ).withColumn("ts", F.to_timestamp("file_date"))
-    films = silver_movie.where(F.col("movie_id").isNotNull() & F.col("file_date").isin(drops))
-    per_drop = latest_per_key(films.select(*FILM_COLUMNS, "file_date"), ["movie_id", "file_date"], order="file_date")
-    delivered = per_drop.join(F.broadcast(versions), "file_date")
-    state = F.struct(*[F.col(c) for c in FILM_COLUMNS if c != "movie_id"])
-    by_film = Window.partitionBy("movie_id").orderBy("version")
-    changes = delivered.withColumn("_prev", F.lag(state).over(by_film)).where(
-        F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(state))
-    return changes.select(
-        *FILM_COLUMNS,
-        F.col("version").alias("from_version"), F.lead("version").over(by_film).alias("to_version"),
-        F.col("ts").alias("from_ts"), F.lead("ts").over(by_film).alias("to_ts"),
-        F.lit("MERGE").alias("opened_by"),
-        F.when(F.lead("version").over(by_film).isNotNull(), F.lit("MERGE")).alias("closed_by"),
-    )
-
-
-HISTORY_SCHEMA = (
-    "movie_id BIGINT, title STRING, budget DOUBLE, popularity DOUBLE, year_release_date INT, release_date DATE, "
-    "revenue DOUBLE, vote_average DOUBLE, duration_time INT, vote_count INT, from_version INT, to_version INT, "
-    "from_ts TIMESTAMP, to_ts TIMESTAMP, opened_by STRING, closed_by STRING"
-)
+    prints = partition_fingerprints(raw_movie, "file_date", _DELIVERED)
+    drops, digests, so_far = sorted(prints), [], ""
+    for drop in drops:
+        so_far = hashlib.sha256(f"{so_far}|{drop}|{prints[drop]}".encode()).hexdigest()
+        digests.append(so_far)
+    return drops, digests
 
 
-VERSIONS_SCHEMA = "version INT, file_date STRING, films BIGINT, content DECIMAL(38,0)"
-HORIZON_SCHEMA = "version INT, cutoff STRING"
-SUMMARY_SCHEMA = "version INT, ts TIMESTAMP, operation STRING, rows_opened BIGINT, rows_closed BIGINT"
+def _state(columns: list[str] = FILM_COLUMNS) -> Column:
+    return F.struct(*[F.col(c) for c in columns if c != "movie_id"])
 
 
-def delivered_versions(silver_movie: DataFrame, drops: list[str]) -> list[tuple]:
-    """``version, file_date, films, content`` of each drop: what a version was, or will be, made from."""
-    films = silver_movie.where(F.col("movie_id").isNotNull())
-    prints = partition_fingerprints(films, "file_date", FILM_COLUMNS)
-    return [(v, d, *prints.get(d, (0, None))) for v, d in enumerate(drops, start=1)]
+def changed_films(silver_movie: DataFrame, versions: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """The films that each of ``versions`` changed, with ``_closes`` where that ends an older row.
 
-
-def stored_horizon(spark: SparkSession, lake: Lake) -> tuple[int | None, datetime | None]:
-    """The oldest version and instant that can still be read from the stored history; None before any expiry."""
-    row = read_table(spark, lake.history("movie_horizon"), HORIZON_SCHEMA).first()
-    return (row.version, datetime.fromisoformat(row.cutoff)) if row else (None, None)
-
-
-def stored_film_history(spark: SparkSession, source_dir: str, lake: Lake) -> DataFrame:
-    """The stored film history, brought up to date with the raw film table.
-
-    What each version was made from is kept beside the history.  Versions up to
-    the first drop that was corrected, inserted or added since then stay; the
-    later ones are applied again.  If that drop is older than what expiry left,
-    the history is built anew and is whole again.
-    """
-    silver = silver_from_raw(spark, source_dir, "movie")
-    drops = drop_dates(spark, source_dir)
-    wanted = delivered_versions(silver, drops)
-    path = lake.history("movie")
-    stored = read_table(spark, path, HISTORY_SCHEMA)
-    applied = [tuple(r) for r in read_table(spark, lake.history("movie_versions"), VERSIONS_SCHEMA).orderBy("version").collect()]
-    if applied == wanted:
-        return stored
-    kept = next((i for i, (old, new) in enumerate(zip(applied, wanted)) if old != new), min(len(applied), len(wanted)))
-    horizon, _ = stored_horizon(spark, lake)
-    if horizon is not None and kept < horizon:
-        kept = 0
-        overwrite_table(spark.createDataFrame([], HORIZON_SCHEMA), lake.history("movie_horizon"))
-    base = materialize(hist.rewind(stored, kept), lake.scratch("movie_rewound")) if kept else None
-    overwrite_table(build_film_history(silver, drops, lake.scratch("movie_versions"), base, kept), path)
-    overwrite_table(spark.createDataFrame(wanted, VERSIONS_SCHEMA), lake.history("movie_versions"))
-    return read_table(spark, path, HISTORY_SCHEMA)
-
-
-def expire_film_history(spark: SparkSession, lake: Lake, history: DataFrame, cutoff: datetime) -> DataFrame:
-    """Save the summary, then drop stored rows superseded at or before ``cutoff``; returns what is left.
-
-    Summary lines up to the horizon of an earlier expiry are those saved then,
-    as the rows that they counted are gone.
+    ``versions`` has ``file_date, from_version, from_ts`` and ``before`` each
+    film's row ahead of them.  One pass gives all versions: a film changes where
+    its values differ from those it had before, whichever version that was.
     """
-    before, earlier = stored_horizon(spark, lake)
-    lines = hist.summary(history)
+    films = silver_movie.select(*FILM_COLUMNS, "file_date").where(F.col("movie_id").isNotNull())
+    columns = [*FILM_COLUMNS, "from_version", "from_ts"]
+    pending = films.join(F.broadcast(versions), "file_date").select(*columns)
+    delivered = latest_per_key(pending, ["movie_id", "from_version"], order="from_ts").withColumn("_new", F.lit(True))
     if before is not None:
-        saved = read_table(spark, lake.history("movie_summary"), SUMMARY_SCHEMA)
-        lines = saved.where(F.col("version") <= before).unionByName(lines.where(F.col("version") > before))
-    lines = materialize(lines, lake.scratch("movie_summary"))
-    overwrite_table(lines, lake.history("movie_summary"))
-    if earlier is None or cutoff > earlier:
-        oldest = lines.where(F.col("ts") <= hist.moment(cutoff)).agg(F.max("version")).first()[0] or 0
-        horizon = spark.createDataFrame([(oldest, cutoff.isoformat(sep=" "))], HORIZON_SCHEMA)
-        overwrite_table(horizon, lake.history("movie_horizon"))
-    expired = materialize(hist.expire(history, cutoff), lake.scratch("movie_expired"))
-    overwrite_table(expired, lake.history("movie"))
-    return read_table(spark, lake.history("movie"), HISTORY_SCHEMA)
+        known = before.select(*columns).join(delivered.select("movie_id"), "movie_id", "left_semi")
+        delivered = delivered.unionByName(known.withColumn("_new", F.lit(False)))
+    by_film = Window.partitionBy("movie_id").orderBy("from_version")
+    compared = delivered.withColumn("_previous", F.lag(_state()).over(by_film)).withColumn("_closes", F.col("_previous").isNotNull())
+    return compared.where(F.col("_new") & ~(F.col("_closes") & F.col("_previous").eqNullSafe(_state()))).select(*columns, "_closes")
+
+
+class FilmHistory:
+    """The stored film history of one lake."""
+
+    def __init__(self, spark: SparkSession, lake: Lake):
+        self.spark, self.lake, self.path = spark, lake, lake.history("movie")
+        self._read()
+
+    def _read(self) -> None:
+        stored = read_table(self.spark, self.path, STORED_SCHEMA)
+        lines = stored.where(F.col("movie_id").isNull()).select("version", "from_version", "from_ts", "drops").collect()
+        # A partition that holds lines of older versions has taken in all partitions before it.
+        self.oldest = max((r.version for r in lines if r.from_version < r.version), default=0)
+        self._partitions = {r.version for r in lines}
+        self._lines = {r.from_version: r for r in lines if r.version >= self.oldest}
+        self._stored = stored.where(F.col("version") >= F.lit(self.oldest))
+        self._films = self._stored.where(F.col("movie_id").isNotNull())
+
+    def update(self, raw_movie: DataFrame) -> "FilmHistory":
+        """Apply the drops that are new or were corrected since their versions were stored, and all after them.
+
+        If a corrected drop is older than what expiry left, the history is built
+        anew and is whole again.
+        """
+        drops, digests = drop_digests(raw_movie)
+        kept = next((v for v, d in enumerate(digests) if v + 1 not in self._lines or self._lines[v + 1].drops != d), len(digests))
+        surplus = [v for v in self._partitions if v > len(drops)]
+        if kept < len(drops) or surplus:
+            self._apply(silver_rows(raw_movie, "movie"), drops, digests, kept if kept >= self.oldest else 0)
+            self._clear(surplus)
+            self._read()
+        return self
+
+    def _apply(self, silver_movie: DataFrame, drops: list[str], digests: list[str], kept: int) -> None:
+        pending = [(d, v, digests[v - 1]) for v, d in enumerate(drops, start=1) if v > kept]
+        if not pending:
+            return
+        versions = self.spark.createDataFrame(pending, "file_date string, from_version int, drops string").withColumn("from_ts", F.to_timestamp("file_date"))
+        rows = only_drops(silver_movie, [d for d, _, _ in pending])
+        films = materialize(changed_films(rows, versions.drop("drops"), self._latest(kept) if kept else None), self.lake.scratch("changed_films"))
+        counts = films.groupBy("from_version").agg(F.count(F.lit(1)).alias("rows_opened"), F.count_if("_closes").alias("rows_closed"))
+        lines = versions.drop("file_date").join(counts, "from_version", "left").fillna(0, ["rows_opened", "rows_closed"])
+        self._write(films.drop("_closes").unionByName(lines, allowMissingColumns=True).withColumn("version", F.col("from_version")))
+
+    def _write(self, rows: DataFrame) -> None:
+        columns = [part.split()[0] for part in STORED_SCHEMA.split(", ")]
+        replace_partitions(rows.select(*columns).hint("rebalance", "version"), self.path, "version")
+
+    def _clear(self, partitions: list[int]) -> None:
+        if partitions:
+            empty_partitions(self._stored, self.path, "version", partitions)
+
+    def _latest(self, version: int) -> DataFrame:
+        """Each film's row as of ``version``; later partitions are not read."""
+        rows = self._films.where((F.col("version") <= F.lit(version)) & (F.col("from_version") <= F.lit(version)))
+        return latest_per_key(rows.select(*FILM_COLUMNS, "from_version", "from_ts"), ["movie_id"], order="from_version")
+
+    def rows(self) -> DataFrame:
+        """All rows with their validity; a row ends where the film's next one starts."""
+        by_film = Window.partitionBy("movie_id").orderBy("from_version")
+        ends = F.lead("from_version").over(by_film)
+        return self._films.select(
+            *FILM_COLUMNS, "from_version", ends.alias("to_version"), "from_ts", F.lead("from_ts").over(by_film).alias("to_ts"),
+            F.lit(OPERATION).alias("opened_by"), F.when(ends.isNotNull(), F.lit(OPERATION)).alias("closed_by"),
+        )
+
+    def as_of_version(self, version: int) -> DataFrame:
+        """The film table at ``version``; one older than the retained history is refused."""
+        if version < self.oldest:
+            raise hist.RetentionError(f"version {version} is older than the retained history (from {self.oldest})")
+        return self._latest(version).select(*FILM_COLUMNS)
+
+    def as_of_timestamp(self, instant: datetime) -> DataFrame:
+        """The film table at ``instant``; a version that starts right then counts."""
+        return self.as_of_version(max((v for v, r in self._lines.items() if r.from_ts <= self._instant(instant)), default=0))
+
+    def _instant(self, instant: datetime) -> datetime:
+        """``instant``, meant in the session's time zone, as ``collect`` gives timestamps."""
+        return self.spark.range(1).select(hist.moment(instant)).first()[0]
+
+    def summary(self) -> DataFrame:
+        """One row per version that changed a row, expired versions included."""
+        lines = self._stored.where(F.col("movie_id").isNull() & (F.col("rows_opened") + F.col("rows_closed") > 0))
+        return lines.select(F.col("from_version").alias("version"), F.col("from_ts").alias("ts"), F.lit(OPERATION).alias("operation"), "rows_opened", "rows_closed")
+
+    def expire(self, cutoff: datetime) -> "FilmHistory":
+        """Discard rows superseded at or before ``cutoff`` by folding the partitions up to then into one.
+
+        The folded partition is complete before the older ones are emptied, and
+        from then on they are not read, so a stop in between loses nothing.
+        """
+        limit = self._instant(cutoff)
+        last = max((v for v, r in self._lines.items() if r.from_ts <= limit), default=0)
+        if last > max(self.oldest, 1):
+            lines = self._stored.where(F.col("movie_id").isNull() & (F.col("version") <= last))
+            folded = self._latest(last).unionByName(lines.drop("version"), allowMissingColumns=True).withColumn("version", F.lit(last))
+            self._write(materialize(folded, self.lake.scratch("folded_films")))
+        self._clear([v for v in self._partitions if v < max(last, self.oldest)] if last > 1 else [])
+        self._read()
+        return self
 
 
 def seed_history(films: DataFrame, ts: datetime) -> DataFrame:
@@ -192,42 +207,38 @@ def run_history_seed(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*OUTPUT)
 
 
-def _shared_history(spark: SparkSession, source_dir: str) -> tuple[Lake, DataFrame]:
+def _shared_history(spark: SparkSession, source_dir: str) -> FilmHistory:
     """The one history that all reading jobs share, up to date."""
-    lake = Lake.for_job(spark, source_dir, "film_history")
-    return lake, stored_film_history(spark, source_dir, lake)
+    return FilmHistory(spark, Lake.for_job(spark, source_dir, "film_versions")).update(read_raw(spark, source_dir, "movie"))
 
 
 def run_film_history_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """The film table's row history, one version per drop."""
-    return _shared_history(spark, source_dir)[1].select(*OUTPUT)
+    return _shared_history(spark, source_dir).rows().select(*OUTPUT)
 
 
 def run_history_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One line per version of the film history."""
-    return hist.summary(_shared_history(spark, source_dir)[1])
+    return _shared_history(spark, source_dir).summary()
 
 
 def run_as_of_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """The film table at version 5."""
-    lake, history = _shared_history(spark, source_dir)
-    return hist.as_of_version(history, AS_OF_VERSION, stored_horizon(spark, lake)[0])
+    return _shared_history(spark, source_dir).as_of_version(AS_OF_VERSION)
 
 
 def run_as_of_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
     """The film table at noon three days after the fifth drop."""
     drops = drop_dates(spark, source_dir)
-    lake, history = _shared_history(spark, source_dir)
     instant = drop_time(drops[min(AS_OF_VERSION, len(drops)) - 1]) + timedelta(days=3, hours=12)
-    return hist.as_of_timestamp(history, instant, stored_horizon(spark, lake)[1])
+    return _shared_history(spark, source_dir).as_of_timestamp(instant)
 
 
 def run_history_expire(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expire rows superseded a week or more before the latest drop, in a history of this job's own."""
-    lake = Lake.for_job(spark, source_dir, "history_expire")
-    history = stored_film_history(spark, source_dir, lake)
+    history = FilmHistory(spark, Lake.for_job(spark, source_dir, "expired_versions")).update(read_raw(spark, source_dir, "movie"))
     cutoff = drop_time(drop_dates(spark, source_dir)[-1]) - RETENTION
-    return expire_film_history(spark, lake, history, cutoff).select(*OUTPUT)
+    return history.expire(cutoff).rows().select(*OUTPUT)
 
 
 # ---- reference SQL ----------------------------------------------------------
@@ -237,7 +248,7 @@ _DROPS = """drops AS (SELECT file_date, CAST(row_number() OVER (ORDER BY file_da
 _STATE_COLS = ", ".join(FILM_COLUMNS)
 _DELIVERIES = f"""deliv AS (
   SELECT s.{_STATE_COLS.replace(', ', ', s.')}, d.version, d.ts FROM (
-    SELECT *, row_number() OVER (PARTITION BY movie_id, file_date ORDER BY title) AS rn
+    SELECT *, row_number() OVER (PARTITION BY movie_id, file_date ORDER BY {sql.TIE_BREAK}) AS rn
     FROM silver_movie WHERE movie_id IS NOT NULL) s
   JOIN drops d USING (file_date) WHERE rn = 1)"""
 _CHANGES = f"""chg AS (

@@ -28,7 +28,7 @@ from cinelake.operators.conform import conform, key_conflicts, stamp
 from cinelake.operators.fingerprint import partition_fingerprints
 from cinelake.plans import sql
 from cinelake.plans.silver import last_drop
-from cinelake.sinks.tables import empty_partitions, materialize, read_table, replace_partitions
+from cinelake.sinks.tables import discard, empty_partitions, materialize, read_table, replace_partitions
 from cinelake.sources.feeds import DROP_COLUMN, FEEDS, RAW_TABLES, UPSERT, Feed, silver_schema
 from cinelake.sources.raw import only_drops, read_raw
 
@@ -72,13 +72,13 @@ def load_feed(
 
     if feed.mode == UPSERT and feed.conflict_check:
         refuse_conflicts(delivered, feed)
-    new = stamp(delivered, run)
+    new, scratch = stamp(delivered, run), None
     if before and feed.mode == UPSERT:
         # Stored rows whose key is not delivered again stay.  The result reads
         # the table it replaces, so it is materialised first.
         key = list(feed.key) + [DROP_COLUMN]
-        new = materialize(_null_safe_anti(stored, delivered, key).unionByName(new),
-                          lake.scratch(f"upsert-{feed.name}"))
+        scratch = lake.scratch(f"upsert-{feed.name}")
+        new = materialize(_null_safe_anti(stored, delivered, key).unionByName(new), scratch)
 
     if before:
         after = partition_fingerprints(new, DROP_COLUMN, compared)
@@ -87,6 +87,8 @@ def load_feed(
         changed = [d for d in after if after[d] != before.get(d)]
         if changed:
             replace_partitions(new.where(F.col(DROP_COLUMN).isin(changed)), path, DROP_COLUMN)
+        if scratch:
+            discard(spark, scratch)
         return gone + changed
     replace_partitions(new, path, DROP_COLUMN)
     return drops

@@ -14,12 +14,15 @@ table instead of recomputing every earlier step.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinelake.operators.changes import delete_where, update_where
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str] | str) -> None:
@@ -41,7 +44,8 @@ def empty_partitions(df: DataFrame, path: str, column: str, values: Sequence[str
     """
     rows = df.sparkSession.createDataFrame([], df.drop(column).schema)
     for value in values:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/{column}={value}")
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/{column}={folder}")
 
 
 def append_partitions(df: DataFrame, path: str, partition_by: Sequence[str] | str) -> None:
@@ -80,6 +84,55 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | str) -> Da
         raise
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder; only for one that the calling job made in this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def _within(partition: str, values: Sequence) -> Column:
+    """Rows of the given partitions, NULL included; the scan reads no other partition."""
+    named = F.col(partition).isin([v for v in values if v is not None])
+    return named | F.col(partition).isNull() if None in values else named
+
+
+def update_stored_rows(spark: SparkSession, path: str, schema: T.StructType | str, partition: str,
+                       updates: Sequence[tuple[Column, Mapping[str, Column]]]) -> list:
+    """``UPDATE`` a stored table in place: only partitions with a matching row are written again.
+
+    ``updates`` are as in :func:`cinelake.operators.changes.update_where` and
+    may not assign the partition column.  Returns the partitions written.  Each
+    keeps its old files until its new ones are complete.
+    """
+    if any(partition in assigned for _, assigned in updates):
+        raise ValueError(f"an update in place may not move rows between partitions of {partition}")
+    table = read_table(spark, path, schema)
+    touched = [r[0] for r in table.where(reduce(or_, [c for c, _ in updates])).select(partition).distinct().collect()]
+    if touched:
+        replace_partitions(update_where(table.where(_within(partition, touched)), updates), path, partition)
+    return touched
+
+
+def delete_stored_rows(spark: SparkSession, path: str, schema: T.StructType | str, partition: str, condition: Column) -> list[tuple]:
+    """``DELETE`` from a stored table in place: only partitions that lose rows are written again.
+
+    Returns ``(partition, rows removed, rows left)`` of those.  Remaining rows
+    go straight to the partition's new files, so no copy of a deleted row is
+    made anywhere.  A partition without remaining rows reads back empty.
+    """
+    table = read_table(spark, path, schema)
+    lost = table.where(condition).groupBy(partition).count().collect()
+    if not lost:
+        return []
+    touched = table.where(_within(partition, [r[0] for r in lost]))
+    left = delete_where(touched, condition)
+    remaining = {r[0]: r[1] for r in left.groupBy(partition).count().collect()}
+    if remaining:
+        replace_partitions(left.where(_within(partition, list(remaining))), path, partition)
+    empty_partitions(table, path, partition, [r[0] for r in lost if r[0] not in remaining])
+    return [(r[0], r[1], remaining.get(r[0], 0)) for r in lost]
+
+
 def read_partition(spark: SparkSession, path: str, schema: T.StructType | str, column: str, value) -> DataFrame:
     """The rows of one partition, pruned at the scan."""
     return read_table(spark, path, schema).where(F.col(column) == F.lit(value))
