@@ -13,7 +13,8 @@ tokens (the prefix lemma of set-similarity joins), so no link is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -30,34 +31,30 @@ from cinelake.llm.storage import Workspace, documents
 PERCENT = 75
 #: Tokens that two linked sets share among those in the matrix, as a part of a hundred of the smaller set.
 SHARED = 10
+#: Rounds in which groups grow before the matrix is made, and the widest range of sizes that may link, as a logarithm.
+TURNS, SIZE_STEP = 2, -log(PERCENT / 100)
+#: Sets compared with one another at random.
+BUCKET = 64
 #: Texts whose shingles are made at once.
 AT_ONCE = 128
 
-COMPONENTS_SQL = r"""
-WITH RECURSIVE w AS (SELECT doc_id, list_filter(string_split_regex(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[\x20\x09-\x0D]+'), x -> x <> '') AS w FROM documents),
-s AS (SELECT doc_id, CASE WHEN len(w) >= 5 THEN list_distinct(list_transform(range(1, len(w) - 3), i -> array_to_string(w[i:i + 4], ' ')))
-                          WHEN len(w) > 0 THEN [array_to_string(w, ' ') || ' '] ELSE [] END AS s FROM w),
-t AS (SELECT doc_id, unnest(s) AS t FROM s),
-o AS (SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM t a JOIN t b ON a.t = b.t AND a.doc_id <> b.doc_id GROUP BY ALL),
-l AS (SELECT a, b FROM o JOIN s x ON x.doc_id = a JOIN s y ON y.doc_id = b WHERE 100 * n >= 75 * (len(x.s) + len(y.s) - n)),
-r AS (SELECT doc_id AS a, doc_id AS b FROM s UNION SELECT r.a, l.b FROM r JOIN l ON r.b = l.a)
-SELECT s.doc_id, CAST(len(any_value(s.s)) AS BIGINT) AS n_shingles, min(r.b) AS component_id FROM s JOIN r ON r.a = s.doc_id GROUP BY s.doc_id
-"""
-
 
 def _least_overlap(size):
     """The overlap that a set of ``size`` tokens needs with any set that it links to."""
     return (PERCENT * size + 99) // 100
 
 
+def _least_overlap_of(size: Column) -> Column:
+    return F.floor((PERCENT * size + 99) / 100).cast("bigint")
+
+
 def _prefix_size(size: int) -> int:
     return size - _least_overlap(size) + max(1, SHARED * size // 100)
 
 
 def _shared_at_least(size: Column) -> Column:
     """How many tokens of its prefix a set must find in that of a set it links to, which has at least its least overlap."""
-    smallest = F.floor((PERCENT * size + 99) / 100)
-    return F.greatest(F.lit(1), F.floor(SHARED * smallest / 100)).cast("bigint")
+    return F.greatest(F.lit(1), F.floor(SHARED * _least_overlap_of(size) / 100)).cast("bigint")
 
 
 def _set_id(tokens: np.ndarray) -> int:
@@ -108,18 +105,60 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _rarest(tokens: DataFrame) -> DataFrame:
-    """Each set without its commonest tokens: linked sets still share one of the others."""
+    """Each set without its commonest tokens: a link's overlap cannot lie within those alone."""
     counted = tokens.join(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets")), "token")
     order = Window.partitionBy("set_id").orderBy(F.col("sets").desc(), F.col("token").desc())
-    return counted.withColumn("place", F.row_number().over(order)).where(F.col("place") >= _shared_at_least(F.col("size"))).drop("place", "sets")
+    return counted.withColumn("place", F.row_number().over(order)).where(F.col("place") >= _least_overlap_of(F.col("size"))).drop("place", "sets")
 
 
-def _still_open(tokens: DataFrame) -> DataFrame:
-    """Drop tokens that only one group has, then sets whose tokens in other groups are too few for any link."""
+def _still_open(tokens: DataFrame, needed: Callable[[Column], Column]) -> DataFrame:
+    """Drop tokens that only one group has, then sets with fewer tokens in other groups than a link needs.
+
+    ``common`` is the part of a set's tokens that is left.
+    """
     groups = tokens.groupBy("token").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low != high")
-    shared = tokens.join(groups, "token")
-    enough = shared.groupBy("set_id").agg(F.count(F.lit(1)).alias("n"), F.first("size").alias("of")).where(F.col("n") >= _shared_at_least(F.col("of")))
-    return shared.join(enough.select("set_id"), "set_id", "left_semi")
+    shared = tokens.select("set_id", "size", "token", "group_id").join(groups.select("token"), "token")
+    enough = shared.groupBy("set_id").agg(F.count(F.lit(1)).alias("n"), F.first("size").alias("of")).where(F.col("n") >= needed(F.col("of")))
+    return shared.join(enough.select("set_id", (F.col("n") / F.col("of")).alias("common")), "set_id").select("set_id", "size", "token", "group_id", "common")
+
+
+def _pairs_at_random(tokens: DataFrame, turn: int) -> DataFrame:
+    """Some pairs ``a, b`` of sets whose commonest token is the same: about ``BUCKET`` a set, however many sets share it.
+
+    Large families whose members are only just similar grow together by these,
+    so that later few groups are left to compare.
+    """
+    often = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets"))
+    common = tokens.join(often, "token").groupBy("set_id", "group_id").agg(F.max(F.struct("sets", "token")).alias("top"))
+    families = common.groupBy("top").agg(F.ceil(F.count(F.lit(1)) / BUCKET).alias("buckets"))
+    dealt = common.join(families, "top").select("set_id", "group_id", "top", F.pmod(F.xxhash64("set_id", F.lit(turn)), "buckets").alias("bucket"))
+    other = dealt.select(F.col("set_id").alias("b"), F.col("group_id").alias("other"), "top", "bucket")
+    return dealt.join(other, ["top", "bucket"]).where((F.col("set_id") < F.col("b")) & (F.col("group_id") != F.col("other"))).select(F.col("set_id").alias("a"), "b")
+
+
+def _pairs_in_open_groups(tokens: DataFrame, work: Workspace) -> DataFrame:
+    """Pairs ``a, b`` of sets worth comparing, by the matrix of ``tokens``, which has whole sets.
+
+    A set meets the groups in which members near its own size hold one of its
+    rare tokens; of two groups the smaller one asks.  Its tokens in
+    the union of such a group bound its overlap with every member; only where
+    that reaches what a link needs are the members looked at.
+    """
+    members = tokens.groupBy("group_id").agg(F.count_distinct("set_id").alias("members"))
+    tokens = work.store(tokens.join(members, "group_id"), "counted")
+    held = tokens.groupBy("token", F.col("group_id").alias("other")).agg(
+        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.first("members").alias("other_members"))
+    matrix = work.store(held, "matrix")
+    rare = work.store(_rarest(tokens), "rare")
+    in_reach = (100 * F.col("largest") >= PERCENT * F.col("size")) & (PERCENT * F.col("smallest") <= 100 * F.col("size"))
+    smaller = F.struct("members", "group_id") < F.struct(F.col("other_members").alias("members"), F.col("other").alias("group_id"))
+    met = rare.join(matrix, "token").where(smaller & in_reach).select("set_id", "other").distinct()
+    overlap = tokens.join(met, "set_id").join(matrix.select("token", "other"), ["token", "other"]).groupBy("set_id", "other").agg(F.count(F.lit(1)).alias("n"), F.first("size").alias("of"))
+    opened = work.store(overlap.where(F.col("n") >= _least_overlap_of(F.col("of"))).select("set_id", "other"), "opened")
+    members = rare.select("token", F.col("set_id").alias("b"), F.col("group_id").alias("other"), F.col("size").alias("b_size"))
+    alike = 100 * F.least("size", "b_size") >= PERCENT * F.greatest("size", "b_size")
+    pairs = rare.join(opened, "set_id").join(members, ["token", "other"]).where(alike)
+    return pairs.select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")).distinct()
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -141,7 +180,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     words = key_filter.filter_words(twice.select(key_filter.cell(F.col("token")).alias("cell")))
     maybe = key_filter.probe(tokens, words, key_filter.cell(F.col("token")), "_hit").where("_hit").drop("_hit")
     shared = maybe.join(twice.select("token"), "token").select("set_id", "size", "token", F.col("set_id").alias("group_id")).distinct()
-    tokens = work.store(_still_open(work.store(shared, "shared")).select("set_id", "size", "token", "group_id"), "open0")
+    tokens = work.store(_still_open(work.store(shared, "shared"), _shared_at_least), "open0")
     work.discard("twice", "shared")
 
     # Whole sets of the documents that may have a link.
@@ -153,22 +192,29 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
     groups = None
-    for turn in range(2):
-        # Each token's groups meet in the set that comes first in an order of this turn.
-        first = F.min_by("set_id", F.xxhash64("set_id", F.lit(turn)))
-        centre = tokens.groupBy("token").agg(first.alias("b"), F.min_by("group_id", F.xxhash64("set_id", F.lit(turn))).alias("b_group"))
-        met = tokens.join(centre, "token").where("group_id != b_group")
+    for turn in range(TURNS):
+        # The groups with a token and about the same size meet in one set: first in that with the fewest tokens of its
+        # own, as most copies are closer to their original than to one another, then in others.
+        tokens = tokens.withColumn("near", F.floor(F.log("size") / SIZE_STEP + turn / TURNS))
+        order = F.struct(F.col("common") if turn == 0 else F.lit(0.0), F.xxhash64("set_id", F.lit(turn)))
+        centre = F.max_by(F.struct(F.col("set_id").alias("b"), F.col("group_id").alias("b_group")), order)
+        centre = tokens.groupBy("token", "near").agg(centre.alias("centre")).select("token", "near", "centre.*")
+        met = tokens.join(centre, ["token", "near"]).where("group_id != b_group")
         overlap = met.groupBy(F.col("set_id").alias("a"), "b").agg(F.count(F.lit(1)).alias("n"), F.first("size").alias("size"))
         pairs = overlap.where(F.col("n") >= _shared_at_least(F.col("size"))).select("a", "b")
         links = work.store(links.union(_verify(pairs, full)), f"links{turn}")
         groups = connected(links, work, f"groups{turn}_")
         tokens = _regroup(tokens, groups)
-        tokens = work.store(_still_open(tokens).select("set_id", "size", "token", "group_id"), f"open{turn + 1}")
-    # What is still open is compared with every member of the groups that its rarest tokens lie in.
-    rare = _rarest(tokens)
-    other = rare.select("token", F.col("set_id").alias("b"), F.col("group_id").alias("b_group"), F.col("size").alias("b_size"))
-    alike = (F.col("a") < F.col("b")) & (F.col("group_id") != F.col("b_group")) & (100 * F.least("size", "b_size") >= PERCENT * F.greatest("size", "b_size"))
-    pairs = rare.withColumnRenamed("set_id", "a").join(other, "token").where(alike).select("a", "b").distinct()
+        tokens = work.store(_still_open(tokens, _shared_at_least), f"open{turn + 1}")
+        work.discard(f"open{turn}")
+    # What is still open goes into the matrix with its whole sets: most of these share a passage and little else.
+    whole = tokens.select("set_id", "group_id").distinct().join(full, "set_id").select("set_id", F.size("tokens").cast("bigint").alias("size"), F.explode("tokens").alias("token"), "group_id")
+    whole = work.store(_still_open(whole, _least_overlap_of), "whole0")
+    for turn in range(TURNS):
+        links = work.store(links.union(_verify(_pairs_at_random(whole, turn), full)), f"chance{turn}")
+        whole = _regroup(whole, connected(links, work, f"chances{turn}_"))
+        whole = work.store(_still_open(whole, _least_overlap_of), f"whole{turn + 1}")
+    pairs = _pairs_in_open_groups(whole, work)
     groups = connected(work.store(links.union(_verify(pairs, full)), "links"), work, "groups_")
 
     members = sets.select("doc_id", "n_shingles", "set_id").join(groups.select(F.col("a").alias("set_id"), F.col("b").alias("root")), "set_id", "left")
