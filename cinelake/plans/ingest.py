@@ -17,6 +17,7 @@ overwrite, so a failed write never leaves a drop deleted.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -32,6 +33,8 @@ from cinelake.sinks.tables import discard, empty_partitions, materialize, read_t
 from cinelake.sources.feeds import DROP_COLUMN, FEEDS, RAW_TABLES, UPSERT, Feed, silver_schema
 from cinelake.sources.raw import only_drops, read_raw
 
+LOG = logging.getLogger(__name__)
+
 RawReader = Callable[[Feed], DataFrame]
 
 
@@ -225,12 +228,14 @@ def partition_row_counts(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def _run_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Load the latest drop of one feed and return that drop's stored rows."""
+    """Load the latest drop of one feed, log its row count and return its stored rows."""
     drop = last_drop(spark, source_dir)
     lake = Lake.for_job(spark, source_dir, f"ingest_{name}")
     feed = FEEDS[name]
     load_feed(spark, lake, feed, read_raw(spark, source_dir, feed), [drop], RunStamp())
-    return read_table(spark, lake.silver(name), silver_schema(feed)).where(F.col(DROP_COLUMN) == F.lit(drop))
+    rows = read_table(spark, lake.silver(name), silver_schema(feed)).where(F.col(DROP_COLUMN) == F.lit(drop))
+    LOG.info("%s, drop %s: %d rows", name, drop, rows.count())
+    return rows
 
 
 def run_ingest_movie(spark, source_dir):

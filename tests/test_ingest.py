@@ -80,3 +80,9 @@ def test_incremental_load_resumes_after_a_stop(spark, lake, tmp_path):
     for name in FEEDS:
         assert business(stored(spark, lake, name), name) == business(stored(spark, clean, name), name)
     assert counts.count() == 12 * len(ingest.all_drops(spark, raw))
+
+
+def test_loading_a_feed_reports_the_rows_of_its_drop(spark, caplog):
+    with caplog.at_level("INFO", logger="cinelake.plans.ingest"):
+        rows = ingest.run_ingest_country(spark, SMALL).count()
+    assert [r.args[2] for r in caplog.records] == [rows]
