@@ -244,14 +244,20 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without rows that score at least ``threshold``; all columns stay as they are."""
-    shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+    """``docs`` without rows that score at least ``threshold``; all columns stay as they are.
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Only ids and texts go to the network, and only what it rejects comes back.
+    Rows that share an id are told apart by their texts.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def reject(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield b.filter(pa.array(_scores(shared.value, b.column(at)) < threshold))
+            yield b.select(["_id", "_hash"]).filter(pa.array(_scores(shared.value, b.column(2)) >= threshold))
 
-    return docs.mapInArrow(keep, docs.schema)
+    texts = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), F.col("text").alias("_text"))
+    rejected = texts.mapInArrow(reject, f"_id {docs.schema['doc_id'].dataType.simpleString()}, _hash bigint").distinct()
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left_anti")
 
 
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
