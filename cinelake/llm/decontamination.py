@@ -17,8 +17,12 @@ from cinelake.llm.storage import Workspace, documents
 #: A mask compares the words marked 1.  These are all ways to have three of four neighbouring words.  If 0.6 of at
 #: least twelve words are at their places, three of some four neighbours are, so no replaced words hide an item.
 MASKS = ("111", "1101", "1011")
-#: Shorter items match nothing.
+#: Shorter items match only where all their words stand in a row.
 LEAST_WORDS = 12
+#: Items of fewer words than a seed compares occur in any prose; only a text that has no other words holds one.
+SEED_WORDS = 3
+#: Texts with fewer words than that; the pattern gives up at the next word, however long the text is.
+FEW_WORDS = r"\A[^\p{L}\p{N}]*+[\p{L}\p{N}]++(?:[^\p{L}\p{N}]++[\p{L}\p{N}]++)?+[^\p{L}\p{N}]*+\z"
 #: The least share of an item's words that must stand at their places.
 LEAST_OVERLAP = 0.6
 #: So many words of an item in a row are a leak, however long the item is.
@@ -52,17 +56,26 @@ def _item_seeds(items: DataFrame) -> DataFrame:
     return by_place.select("item_id", "item_words", "item_at", F.inline(F.array(*each))).where("seed IS NOT NULL")
 
 
+def _whole_texts(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Texts of one or two words that are an item, in the columns of ``find_leaks``."""
+    tiny = texts.where(F.col("text").rlike(FEW_WORDS)).select("doc_id", word_hashes(F.col("text")).alias("words")).distinct()
+    n = F.size("words")
+    return tiny.join(items, "words").select("doc_id", "item_id", n.alias("matched"), n.alias("item_words"), F.lit(1.0).alias("overlap"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_overlap: float = LEAST_OVERLAP) -> DataFrame:
     """One row per document and benchmark item that it holds: ``doc_id, item_id, matched, item_words, overlap``.
 
     Words that were added or left out move the rest of an item; its parts count
     together if they are moved by less than half its length.  A document also
     holds an item if it has twenty words of it in a row, whatever the overlap.
-    Items with fewer than twelve words, null texts and rows without an id
-    match nothing.  Repeated rows count once, other columns are ignored, and
-    empty tables give an empty result.
+    Items with fewer than twelve words must be there word for word, and those of
+    one or two words must be the whole text.  Items without words, null texts
+    and rows without an id match nothing.  Repeated rows count once, other
+    columns are ignored, and empty tables give an empty result.
     """
-    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).where("item_id IS NOT NULL").distinct().where(F.size("words") >= LEAST_WORDS)
+    every_item = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).where("item_id IS NOT NULL").distinct()
+    items = every_item.where(F.size("words") >= SEED_WORDS)
     seeds = _item_seeds(items)
     texts = docs.where("doc_id IS NOT NULL")
 
@@ -88,15 +101,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_overlap: float = LEA
     )
 
     def marks(shift: Column) -> Column:
-        """A 1 for each word of the item that is at its place or touched by a seed, else a 0."""
-        there = lambda i: F.array_contains("touched", i) | F.get("words", i + shift).eqNullSafe(F.get("item", i))
+        """A 1 for each word of the item that is at its place or, in a longer item, touched by a seed, else a 0."""
+        moved = F.col("item_words") >= LEAST_WORDS
+        there = lambda i: (moved & F.array_contains("touched", i)) | F.get("words", i + shift).eqNullSafe(F.get("item", i))
         return F.array_join(F.transform(F.sequence(F.lit(0), F.size("item") - 1), lambda i: F.when(there(i), "1").otherwise("0")), "")
 
     found = compared.select("doc_id", "item_id", "item_words", F.explode(F.transform("shifts", marks)).alias("marks"))
     matched, stretch = F.length(F.replace("marks", F.lit("0"), F.lit(""))), F.contains("marks", F.lit("1" * LONG_STRETCH))
     best = found.groupBy("doc_id", "item_id").agg(F.max(matched).alias("matched"), F.max("item_words").alias("item_words"), F.max(stretch).alias("stretch"))
     overlap = best.withColumn("overlap", F.col("matched") / F.col("item_words"))
-    return overlap.where((F.col("overlap") >= least_overlap) | F.col("stretch")).drop("stretch")
+    enough = F.when(F.col("item_words") < LEAST_WORDS, F.lit(1.0)).otherwise(F.lit(least_overlap))
+    leaks = overlap.where((F.col("overlap") >= enough) | F.col("stretch")).drop("stretch")
+    return leaks.unionByName(_whole_texts(texts, every_item.where(F.size("words").between(1, SEED_WORDS - 1))))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -40,6 +40,18 @@ def test_benchmark_items_are_found_despite_added_and_missing_words(spark):
     assert found == {(1, 1): 40, (2, 1): 39, (3, 2): 30}
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    texts = {
+        1: "so who wrote the red book, then", 2: "who wrote the blue red book", 3: "Who wrote the wrote the red book", 4: "red book", 5: "the red book",
+        6: " Red\nbook. ", 7: "book", 8: None, 9: "", 10: "...", 11: "red " * 20_000,
+    }
+    items = spark.createDataFrame([(1, "Who wrote the red book?"), (2, "red book"), (3, "Book"), (4, ""), (5, None), (2, "red book")], "item_id bigint, text string")
+    docs = frame(spark, texts)
+    found = [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs.union(docs), items).collect()]
+    assert sorted(found) == [(1, 1), (4, 2), (6, 2), (7, 3)]
+    assert decontamination.find_leaks(docs, items.limit(0)).count() == 0 == decontamination.find_leaks(docs.limit(0), items).count()
+
+
 def test_personal_data_spans(spark):
     # Addresses and numbers made up for this test.
     text = "é mail a.b@c.example.org_x@d.org, 10.0.0.256 or 10.0.0.25; card 4111 1111 1111 1111, call +1 (555) 010-9999; iban GB82 WEST 1234 5698 7654 32"
