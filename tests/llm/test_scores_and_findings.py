@@ -1,5 +1,4 @@
 import random
-import re
 
 import numpy as np
 from odd_rows import TEXTS, frame, words
@@ -115,4 +114,28 @@ def test_licence_notices_are_named(spark):
     docs = frame(spark, TEXTS | {20: "text here\nReleased under the MIT License.\nmore text", 21: "Licensed under CC BY-NC 4.0."})
     found = {(r.doc_id, r.paragraph, r.licence) for r in licences.find_licences(docs).collect()}
     assert found == {(20, 1, "MIT"), (21, 0, "CC-BY-NC-4.0")}
-    assert re.search("MIT", "".join(licences.FAMILIES))
+
+
+def test_related_and_unknown_licences_are_told_apart(spark):
+    header = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    texts = {
+        1: ("GPL-3.0", header), 2: ("LGPL-3.0", header.replace("GNU General", "GNU Lesser General")), 3: ("AGPL-3.0", header.replace("GNU General", "GNU Affero General")),
+        4: ("GPL-2.0", header.replace("version 3", "version 2")), 5: ("LGPL-3.0", "Licensed under the GNU Lesser General Public License v3.0."),
+        6: ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."), 7: ("AGPL-3.0", "Released under the GNU Affero GPL, version 3: AGPL-3.0."),
+        8: ("EUPL-1.2", "Licensed under the European Union Public Licence 1.2."), 9: ("unknown", "Licensed under the Eclipse Public License 2.0."),
+        10: ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and its files"),
+        11: ("Apache-2.0", "Licensed under the Apache License, Version 2.0."), 12: ("proprietary", "All rights reserved."), 13: ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    }
+    plain = {100 + i: " ".join(words(i, 30)) + ".\n" + " ".join(words(i + 500, 20)) for i in range(60)}
+    docs = frame(spark, {i: text for i, (_, text) in texts.items()} | plain | {99: None, 98: ""})
+    found = {r.doc_id: (r.licence, r.paragraph) for r in licences.find_licences(docs).collect()}
+    assert found == {i: (licence, 0) for i, (licence, _) in texts.items()}
+
+
+def test_licences_of_repeated_and_no_documents(spark):
+    docs = frame(spark, {1: "Released under the MIT License.", 2: "nothing here"})
+    assert [(r.doc_id, r.licence) for r in licences.find_licences(docs.union(docs)).collect()] == [(1, "MIT")] * 2
+    assert licences.find_licences(docs.limit(0)).count() == 0
