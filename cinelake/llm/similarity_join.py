@@ -1,20 +1,19 @@
-"""Exact n-gram Jaccard self-join with a token-group matrix.
+"""Exact n-gram Jaccard self-join over blocks of tokens.
 
-Each document is the set of its distinct five-word shingles (tokens).  Similar
-documents are put into groups; the matrix says which groups' unions hold a
-token.  How many of a document's tokens lie in a group's union bounds its
-overlap with every member, so only groups that reach the threshold are opened
-and compared with exactly.
+Each document is the set of its distinct five-word shingles (tokens).  Tokens
+that exactly the same sets hold form a block, so a passage that many documents
+share is one row a document, whatever its length, and the overlap of two sets
+is the sum of the weights of the blocks they share.
 
-Only part of each set enters the matrix.  If two sets overlap by three quarters
-of their union, the smallest hashes of both already share a known number of
-tokens (the prefix lemma of set-similarity joins), so no link is lost.
+Two sets that link share a token among the rarest of each (the prefix lemma of
+set-similarity joins).  Only sets that meet there are compared: first every one
+with a centre, which joins families of copies, then those of different groups
+that the bounds below leave.  No bound loses a link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from math import log
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +30,10 @@ from cinelake.llm.storage import Workspace, documents
 PERCENT = 75
 #: Tokens that two linked sets share among those in the matrix, as a part of a hundred of the smaller set.
 SHARED = 10
-#: Rounds in which groups grow before the matrix is made, and the widest range of sizes that may link, as a logarithm.
-TURNS, SIZE_STEP = 2, -log(PERCENT / 100)
-#: Sets compared with one another at random.
-BUCKET = 64
+#: Longs of 64 marks that stand for a set.
+MARKS = 8
 #: Texts whose shingles are made at once.
-AT_ONCE = 128
+AT_ONCE = 32
 
 
 def _least_overlap(size):
@@ -85,80 +82,116 @@ def _sets(whole: bool):
     return make
 
 
+def _possible(held: DataFrame) -> DataFrame:
+    """``held`` without blocks of a single set and without sets that share fewer tokens than a link needs.
+
+    ``sets`` is how many sets hold the block, ``shared`` how many of a set's tokens others hold too.
+    """
+    sets = held.groupBy("block").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    held = held.drop("sets", "shared").join(sets, "block")
+    shared = held.groupBy("set_id").agg(F.sum("weight").alias("shared"), F.first("size").alias("of"))
+    return held.join(shared.where(F.col("shared") >= _least_overlap_of(F.col("of"))).drop("of"), "set_id")
+
+
+def _blocks(sets: DataFrame, work: Workspace) -> DataFrame:
+    """``set_id, size, block, weight, sets, shared`` from whole sets ``set_id, tokens``; a block's weight is its number of tokens."""
+    tokens = sets.select("set_id", F.explode("tokens").alias("token")).repartition("token")
+    holders = tokens.groupBy("token").agg(F.bit_xor(F.xxhash64("set_id")).alias("block"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    held = tokens.join(holders.select("token", "block"), "token").groupBy("set_id", "block").agg(F.count(F.lit(1)).alias("weight"))
+    held = work.store(held.join(sets.select("set_id", F.size("tokens").cast("bigint").alias("size")), "set_id"), "held")
+    return work.store(_possible(work.store(_possible(held), "possible")), "blocks")
+
+
+def _rarest(blocks: DataFrame) -> DataFrame:
+    """The blocks in which a set must meet any set that it links to; ``before`` is how many of its tokens are rarer."""
+    upto = F.sum("weight").over(Window.partitionBy("set_id").orderBy("sets", "block").rowsBetween(Window.unboundedPreceding, 0))
+    placed = blocks.withColumn("before", F.col("size") - F.col("shared") + upto - F.col("weight"))
+    return placed.where(100 * F.col("before") <= (100 - PERCENT) * F.col("size")).drop("weight", "sets")
+
+
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of pairs ``a, b, left, right`` those whose sorted token arrays are similar enough."""
+    """Of pairs ``a, b`` with together ``sizes`` tokens those whose blocks overlap enough."""
     for batch in batches:
-        keep = np.zeros(batch.num_rows, dtype=bool)
-        left, right = batch.column(2), batch.column(3)
-        for i in range(batch.num_rows):
-            x, y = left[i].values.to_numpy(), right[i].values.to_numpy()
-            if PERCENT * max(len(x), len(y)) <= 100 * min(len(x), len(y)):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep[i] = 100 * both >= PERCENT * (len(x) + len(y) - both)
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep))
+        left, weights, right = (batch.column(name) for name in ("left", "weights", "right"))
+        n = [
+            weights[i].values.to_numpy()[np.isin(left[i].values.to_numpy(), right[i].values.to_numpy())].sum()
+            for i in range(batch.num_rows)
+        ]
+        keep = _enough(np.array(n, np.int64), batch.column(2).to_numpy())
+        yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
-def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The links among candidate ``pairs`` of set ids."""
-    left, right = (sets.select(F.col("set_id").alias(k), F.col("tokens").alias(v)) for k, v in (("a", "left"), ("b", "right")))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_linked, "a bigint, b bigint")
+def _compare(pairs: DataFrame, packed: DataFrame) -> DataFrame:
+    """The links among ``pairs``, by their exact overlap."""
+    left = packed.select(F.col("set_id").alias("a"), F.col("size").alias("a_size"), F.col("held.block").alias("left"), F.col("held.weight").alias("weights"))
+    right = packed.select(F.col("set_id").alias("b"), F.col("size").alias("b_size"), F.col("held.block").alias("right"))
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", (F.col("a_size") + F.col("b_size")).alias("sizes"), "left", "weights", "right")
+    return both.mapInArrow(_linked, "a bigint, b bigint")
 
 
-def _rarest(tokens: DataFrame) -> DataFrame:
-    """Each set without its commonest tokens: a link's overlap cannot lie within those alone."""
-    counted = tokens.join(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets")), "token")
-    order = Window.partitionBy("set_id").orderBy(F.col("sets").desc(), F.col("token").desc())
-    return counted.withColumn("place", F.row_number().over(order)).where(F.col("place") >= _least_overlap_of(F.col("size"))).drop("place", "sets")
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``set_id, marks`` of whole sets: every token turns one of the marks over.
 
+    Two sets differ in at least as many tokens as marks.
+    """
+    for batch in batches:
+        tokens = batch.column(1)
+        rows = [np.packbits(np.bincount(tokens[i].values.to_numpy() & (64 * MARKS - 1), minlength=64 * MARKS) & 1).view(np.int64) for i in range(batch.num_rows)]
+        marks = pa.FixedSizeListArray.from_arrays(np.concatenate([np.zeros(0, np.int64), *rows]), MARKS).cast(pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch.column(0), marks], ["set_id", "marks"])
 
-def _still_open(tokens: DataFrame, needed: Callable[[Column], Column]) -> DataFrame:
-    """Drop tokens that only one group has, then sets with fewer tokens in other groups than a link needs.
 
-    ``common`` is the part of a set's tokens that is left.
-    """
-    groups = tokens.groupBy("token").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low != high")
-    shared = tokens.select("set_id", "size", "token", "group_id").join(groups.select("token"), "token")
-    enough = shared.groupBy("set_id").agg(F.count(F.lit(1)).alias("n"), F.first("size").alias("of")).where(F.col("n") >= needed(F.col("of")))
-    return shared.join(enough.select("set_id", (F.col("n") / F.col("of")).alias("common")), "set_id").select("set_id", "size", "token", "group_id", "common")
+def _enough(overlap, sizes):
+    """Whether two sets with together ``sizes`` tokens link at this overlap."""
+    return (100 + PERCENT) * overlap >= PERCENT * sizes
 
 
-def _pairs_at_random(tokens: DataFrame, turn: int) -> DataFrame:
-    """Some pairs ``a, b`` of sets whose commonest token is the same: about ``BUCKET`` a set, however many sets share it.
+def _with_centres(rare: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of each set and the centres of its blocks.
 
-    Large families whose members are only just similar grow together by these,
-    so that later few groups are left to compare.
+    A block's centre is the set with the fewest tokens of its own, as most
+    copies are closer to their original than to one another.
     """
-    often = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets"))
-    common = tokens.join(often, "token").groupBy("set_id", "group_id").agg(F.max(F.struct("sets", "token")).alias("top"))
-    families = common.groupBy("top").agg(F.ceil(F.count(F.lit(1)) / BUCKET).alias("buckets"))
-    dealt = common.join(families, "top").select("set_id", "group_id", "top", F.pmod(F.xxhash64("set_id", F.lit(turn)), "buckets").alias("bucket"))
-    other = dealt.select(F.col("set_id").alias("b"), F.col("group_id").alias("other"), "top", "bucket")
-    return dealt.join(other, ["top", "bucket"]).where((F.col("set_id") < F.col("b")) & (F.col("group_id") != F.col("other"))).select(F.col("set_id").alias("a"), "b")
+    order = F.struct((F.col("shared") / F.col("size")).alias("part"), "set_id")
+    centres = rare.groupBy("block").agg(F.max(order)["set_id"].alias("b"))
+    return rare.join(centres, "block").where("set_id != b").select(F.col("set_id").alias("a"), "b").distinct()
 
 
-def _pairs_in_open_groups(tokens: DataFrame, work: Workspace) -> DataFrame:
-    """Pairs ``a, b`` of sets worth comparing, by the matrix of ``tokens``, which has whole sets.
+def _between_groups(rare: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of sets in different groups that may link; ``a`` is not the larger one.
 
-    A set meets the groups in which members near its own size hold one of its
-    rare tokens; of two groups the smaller one asks.  Its tokens in
-    the union of such a group bound its overlap with every member; only where
-    that reaches what a link needs are the members looked at.
+    The smaller set of a link meets the other within a shorter part of its
+    rarest tokens.  What two sets share lies before and after the place where
+    they meet, which bounds their overlap, as do the marks in which they differ.
     """
-    members = tokens.groupBy("group_id").agg(F.count_distinct("set_id").alias("members"))
-    tokens = work.store(tokens.join(members, "group_id"), "counted")
-    held = tokens.groupBy("token", F.col("group_id").alias("other")).agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.first("members").alias("other_members"))
-    matrix = work.store(held, "matrix")
-    rare = work.store(_rarest(tokens), "rare")
-    in_reach = (100 * F.col("largest") >= PERCENT * F.col("size")) & (PERCENT * F.col("smallest") <= 100 * F.col("size"))
-    smaller = F.struct("members", "group_id") < F.struct(F.col("other_members").alias("members"), F.col("other").alias("group_id"))
-    met = rare.join(matrix, "token").where(smaller & in_reach).select("set_id", "other").distinct()
-    overlap = tokens.join(met, "set_id").join(matrix.select("token", "other"), ["token", "other"]).groupBy("set_id", "other").agg(F.count(F.lit(1)).alias("n"), F.first("size").alias("of"))
-    opened = work.store(overlap.where(F.col("n") >= _least_overlap_of(F.col("of"))).select("set_id", "other"), "opened")
-    members = rare.select("token", F.col("set_id").alias("b"), F.col("group_id").alias("other"), F.col("size").alias("b_size"))
-    alike = 100 * F.least("size", "b_size") >= PERCENT * F.greatest("size", "b_size")
-    pairs = rare.join(opened, "set_id").join(members, ["token", "other"]).where(alike)
-    return pairs.select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")).distinct()
+    names = ["set_id", "size", "group_id", "before", "marks"]
+    a = rare.where((100 + PERCENT) * F.col("before") <= (100 - PERCENT) * F.col("size")).select("block", *[F.col(c).alias(f"a_{c}") for c in names])
+    b = rare.select("block", *[F.col(c).alias(f"b_{c}") for c in names])
+    least = lambda name: F.least(f"a_{name}", f"b_{name}")
+    sizes = F.col("a_size") + F.col("b_size")
+    by_place = least("before") + F.least(F.col("a_size") - F.col("a_before"), F.col("b_size") - F.col("b_before"))
+    differ = sum((F.bit_count(F.col("a_marks")[i].bitwiseXOR(F.col("b_marks")[i])) for i in range(MARKS)), F.lit(0))
+    may = (
+        (a["block"] == b["block"]) & (F.col("a_group_id") != F.col("b_group_id"))
+        & (F.struct("a_size", "a_set_id") < F.struct(F.col("b_size").alias("a_size"), F.col("b_set_id").alias("a_set_id")))
+        & (100 * F.col("a_size") >= PERCENT * F.col("b_size")) & _enough(by_place, sizes) & _enough((sizes - differ) / 2, sizes)
+    )
+    return a.join(b, may).select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct()
+
+
+def _links(sets: DataFrame, work: Workspace) -> DataFrame:
+    """Links ``a, b`` that join all sets ``set_id, tokens`` which links connect."""
+    blocks = _blocks(sets, work)
+    packed = work.store(blocks.groupBy("set_id", "size").agg(F.collect_list(F.struct("block", "weight")).alias("held")), "packed")
+    rare = work.store(_rarest(blocks), "rare")
+    links = work.store(_compare(_with_centres(rare), packed), "to_centres")
+    groups = connected(links, work, "families").select(F.col("a").alias("set_id"), F.col("b").alias("root"))
+    marks = sets.join(packed.select("set_id"), "set_id", "left_semi").mapInArrow(_marks, "set_id bigint, marks array<bigint>")
+    rare = rare.join(groups, "set_id", "left").withColumn("group_id", F.coalesce("root", "set_id")).join(marks, "set_id")
+    # Blocks that lie within one group have nothing left to compare.
+    several = rare.groupBy("block").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low != high")
+    rare = work.store(rare.join(several.select("block"), "block").drop("root", "shared"), "between")
+    return links.union(_compare(_between_groups(rare), packed).select("a", "b"))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -176,46 +209,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     # Tokens that two different sets have; a bit filter keeps the many others out of the second shuffle.
     tokens = sets.select("set_id", F.col("n_shingles").alias("size"), F.explode("tokens").alias("token"))
-    twice = work.store(tokens.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low != high"), "twice")
+    twice = work.store(tokens.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low != high").select("token"), "twice")
     words = key_filter.filter_words(twice.select(key_filter.cell(F.col("token")).alias("cell")))
     maybe = key_filter.probe(tokens, words, key_filter.cell(F.col("token")), "_hit").where("_hit").drop("_hit")
-    shared = maybe.join(twice.select("token"), "token").select("set_id", "size", "token", F.col("set_id").alias("group_id")).distinct()
-    tokens = work.store(_still_open(work.store(shared, "shared"), _shared_at_least), "open0")
-    work.discard("twice", "shared")
-
-    # Whole sets of the documents that may have a link.
-    some = sets.where("n_shingles > 0").join(tokens.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    some = work.store(some, "some")
-    near = key_filter.filter_words(some.select(key_filter.cell(F.xxhash64("doc_id")).alias("cell")))
-    rows = key_filter.probe(texts, near, key_filter.cell(F.xxhash64("doc_id")), "_hit").where("_hit").drop("_hit")
-    full = work.store(rows.mapInArrow(_sets(whole=True), schema).where("size(tokens) > 0").join(some, ["set_id", "doc_id"], "left_semi").select("set_id", "tokens"), "full").dropDuplicates(["set_id"])
-
-    links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
-    groups = None
-    for turn in range(TURNS):
-        # The groups with a token and about the same size meet in one set: first in that with the fewest tokens of its
-        # own, as most copies are closer to their original than to one another, then in others.
-        tokens = tokens.withColumn("near", F.floor(F.log("size") / SIZE_STEP + turn / TURNS))
-        order = F.struct(F.col("common") if turn == 0 else F.lit(0.0), F.xxhash64("set_id", F.lit(turn)))
-        centre = F.max_by(F.struct(F.col("set_id").alias("b"), F.col("group_id").alias("b_group")), order)
-        centre = tokens.groupBy("token", "near").agg(centre.alias("centre")).select("token", "near", "centre.*")
-        met = tokens.join(centre, ["token", "near"]).where("group_id != b_group")
-        overlap = met.groupBy(F.col("set_id").alias("a"), "b").agg(F.count(F.lit(1)).alias("n"), F.first("size").alias("size"))
-        pairs = overlap.where(F.col("n") >= _shared_at_least(F.col("size"))).select("a", "b")
-        links = work.store(links.union(_verify(pairs, full)), f"links{turn}")
-        groups = connected(links, work, f"groups{turn}_")
-        tokens = _regroup(tokens, groups)
-        tokens = work.store(_still_open(tokens, _shared_at_least), f"open{turn + 1}")
-        work.discard(f"open{turn}")
-    # What is still open goes into the matrix with its whole sets: most of these share a passage and little else.
-    whole = tokens.select("set_id", "group_id").distinct().join(full, "set_id").select("set_id", F.size("tokens").cast("bigint").alias("size"), F.explode("tokens").alias("token"), "group_id")
-    whole = work.store(_still_open(whole, _least_overlap_of), "whole0")
-    for turn in range(TURNS):
-        links = work.store(links.union(_verify(_pairs_at_random(whole, turn), full)), f"chance{turn}")
-        whole = _regroup(whole, connected(links, work, f"chances{turn}_"))
-        whole = work.store(_still_open(whole, _least_overlap_of), f"whole{turn + 1}")
-    pairs = _pairs_in_open_groups(whole, work)
-    groups = connected(work.store(links.union(_verify(pairs, full)), "links"), work, "groups_")
+    shared = maybe.join(twice, "token").groupBy("set_id").agg(F.count(F.lit(1)).alias("n"), F.first("size").alias("size"))
+    near = shared.where(F.col("n") >= _shared_at_least(F.col("size"))).select("set_id")
+
+    # Whole sets of the documents that may have a link, from one document each.
+    some = work.store(sets.join(near, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("of")), "some")
+    words = key_filter.filter_words(some.select(key_filter.cell(F.xxhash64("of")).alias("cell")))
+    rows = key_filter.probe(texts, words, key_filter.cell(F.xxhash64("doc_id")), "_hit").where("_hit").drop("_hit")
+    full = rows.mapInArrow(_sets(whole=True), schema).join(some, "set_id").where(F.col("doc_id").eqNullSafe(F.col("of")))
+    full = work.store(full.select("set_id", "tokens").dropDuplicates(["set_id"]), "full")
+    groups = connected(work.store(_links(full, work), "links"), work, "groups")
 
     members = sets.select("doc_id", "n_shingles", "set_id").join(groups.select(F.col("a").alias("set_id"), F.col("b").alias("root")), "set_id", "left")
     members = members.withColumn("root", F.coalesce("root", "set_id"))
@@ -224,11 +230,6 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     return named.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _regroup(tokens: DataFrame, groups: DataFrame) -> DataFrame:
-    named = tokens.drop("group_id").join(groups.select(F.col("a").alias("set_id"), F.col("b").alias("root")), "set_id", "left")
-    return named.select("set_id", "size", "token", F.coalesce("root", "set_id").alias("group_id"))
-
-
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with the smallest id of each group of similar documents; all columns stay as they are.
 

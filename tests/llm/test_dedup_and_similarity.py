@@ -58,3 +58,17 @@ def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(9)] + [(20, 21), (21, 20), (30, 30)], "a bigint, b bigint")
     got = {r.a: r.b for r in connected(edges, Workspace(spark, "chain"), "c").collect()}
     assert got == {**dict.fromkeys(range(1, 10), 0), 21: 20}
+
+
+def test_families_of_copies_do_not_meet_pair_by_pair(spark, monkeypatch):
+    """Made-up families: many edited copies of one text, and many texts that share a passage only."""
+    words = lambda name, n: [f"{name}{i}" for i in range(n)]
+    edited = {i: words("base", 150)[: 150 - i % 40] + words(f"own{i}_", i % 40) for i in range(120)}
+    passage = {1000 + i: words("shared", 80) + words(f"rest{i}_", 40) for i in range(120)}
+    texts = {i: " ".join(t) for i, t in (edited | passage).items()}
+    compared = []
+    between = similarity_join._between_groups
+    monkeypatch.setattr(similarity_join, "_between_groups", lambda rare: compared.append(between(rare).count()) or between(rare))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity_join.similar_documents(frame(spark, texts)).collect()}
+    assert got == _brute_force(texts)
+    assert compared[0] < len(texts)
