@@ -26,8 +26,8 @@ from cinelake.llm.storage import Workspace, documents
 COMMON, ENDINGS = 159, 96
 CLASSES = 1 + COMMON + ENDINGS
 SIDE, WORD_DIM, HIDDEN = 2, 12, 24
-#: A task learns from every so-manieth position of its texts, in each round.
-EVERY, ROUNDS = 16, 2
+#: Rounds of training, each over every word.
+ROUNDS = 2
 AT_ONCE, TEXTS_AT_ONCE = 8192, 256
 #: Words that make up at least one in so many of the corpus go to every task with their counts; the others' counts are joined.
 KNOWN_FROM = 1_000_000
@@ -130,7 +130,7 @@ def _forward(w: dict[str, np.ndarray], ids: np.ndarray, at: np.ndarray):
     return logits[np.arange(len(at)), ids[at]] - np.log(total), around, x, h, exps, total
 
 
-def learn(w: dict[str, np.ndarray], ids: np.ndarray, at: np.ndarray, rate: float = 0.3, batch: int = 128) -> None:
+def learn(w: dict[str, np.ndarray], ids: np.ndarray, at: np.ndarray, rate: float = 0.3, batch: int = 512) -> None:
     """One pass of gradient descent over the places ``at``, in batches."""
     for low in range(0, len(at), batch):
         part = at[low : low + batch]
@@ -152,8 +152,8 @@ def _split(texts: pa.Array, at_once: int = TEXTS_AT_ONCE) -> Iterator[list[list[
         yield [(t or "").lower().split() for t in texts.slice(low, at_once).to_pylist()]
 
 
-def train(docs: DataFrame, model: Model, every: int = EVERY) -> Model:
-    """One round: each task learns from its texts, and the weights are averaged by how much each has seen."""
+def train(docs: DataFrame, model: Model) -> Model:
+    """One round: each task learns from all words of its texts, and the weights are averaged by how much each has seen."""
     shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary.common, model.weights))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +163,7 @@ def train(docs: DataFrame, model: Model, every: int = EVERY) -> Model:
         for batch in batches:
             for split in _split(batch.column(0)):
                 ids, at = _windows(split, classes)
-                learn(w, ids, at[seen % every :: every])
+                learn(w, ids, at)
                 seen += len(at)
         if seen:
             flat = np.concatenate([v.ravel() for v in w.values()]).astype(np.float64)

@@ -110,6 +110,15 @@ def test_every_word_has_a_probability_of_its_own(spark):
     assert np.allclose([scores[0][i] for i in (1, 2, 3)], [scores[1][i] for i in (1, 2, 3)], atol=1e-3)
 
 
+def test_model_learns_from_every_word(spark):
+    # Made-up words; the text is short, so each is there once.
+    docs = frame(spark, {1: "aa bb cc dd ee ff gg hh"})
+    counts = language_model.count_words(docs)
+    model = language_model.new_model(language_model.vocabulary(counts), counts)
+    learnt = language_model.train(docs, model).weights["out_bias"]
+    assert (learnt[1:9] > 0).all() and (learnt[9:] < 0).all()
+
+
 def test_licence_notices_are_named(spark):
     docs = frame(spark, TEXTS | {20: "text here\nReleased under the MIT License.\nmore text", 21: "Licensed under CC BY-NC 4.0."})
     found = {(r.doc_id, r.paragraph, r.licence) for r in licences.find_licences(docs).collect()}
