@@ -215,6 +215,15 @@ def run_approx_budget_quantiles_by_year(spark: SparkSession, source_dir: str) ->
 # ---- credit deliveries and renames -------------------------------------------
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt evenly by all their columns.
+
+    Credits are so short that one split of their file holds tens of millions;
+    the distinct values that a task has to remember are those of its share.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns)
+
+
 def credits_per_film(movies: DataFrame, cast: DataFrame) -> DataFrame:
     """Credits each drop delivered per film, including films a drop delivered without any.
 
@@ -228,6 +237,7 @@ def credits_per_film(movies: DataFrame, cast: DataFrame) -> DataFrame:
     clustered on (film, drop): the full join adds no shuffle of its own.
     """
     credit = F.struct("person_id", "character_name")
+    cast = _spread(cast.select("movie_id", "file_date", "person_id", "character_name"))
     counted = cast.groupBy("movie_id", "file_date").agg(
         F.count_distinct(credit).alias("credits"), F.count_distinct("person_id").alias("people"))
     films = (
@@ -263,6 +273,7 @@ def credits_by_person(cast: DataFrame, people: DataFrame) -> DataFrame:
     task.  The counts and the resolved names are both grouped by performer,
     so the join reuses that partitioning.
     """
+    cast = _spread(cast.select("person_id", "movie_id", "character_name", "file_date"))
     counted = cast.groupBy("person_id").agg(
         F.count_distinct(F.struct("movie_id", "character_name")).alias("credits"),
         F.count_distinct("movie_id").alias("films"),

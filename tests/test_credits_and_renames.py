@@ -66,3 +66,10 @@ def test_credits_by_person_counts_over_all_drops_with_the_latest_name(spark):
                        len({d for *_, d in mine}))
     assert {p: v[1:] for p, v in got.items()} == expected
     assert got[10][0] == "Ann Lee-Park" and got[11][0] is None and got[None][0] is None
+
+
+def test_credits_are_dealt_evenly_before_distinct_values_are_gathered(spark):
+    credits = spark.range(20000).selectExpr("id % 10 AS movie_id", "id AS person_id", "'x' AS character_name", "'d1' AS file_date").coalesce(1)
+    films, people = spark.createDataFrame(FILMS, "movie_id bigint, file_date string"), spark.createDataFrame([], "person_id bigint, name string, file_date string")
+    for counted in (credits_per_film(films, credits), credits_by_person(credits, people)):
+        assert "REPARTITION_BY_NUM" in counted._jdf.queryExecution().toString()
