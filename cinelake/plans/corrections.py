@@ -25,14 +25,13 @@ def erase_people(spark: SparkSession, lake: Lake, people: Sequence[int]) -> Data
 
     One row ``table_name, file_date, rows_removed, rows_left`` per partition
     that lost rows.  Rows without a person stay; unknown and repeated ids make no
-    difference.  The filmography is rebuilt only if something was removed.
+    difference.  The filmography loses the people's rows and keeps all others.
     """
     doomed = F.col("person_id").isin(sorted(set(people)))
     lost = []
     for name in ERASED_FROM:
         lost += [(name, *row) for row in delete_stored_rows(spark, lake.silver(name), silver_schema(FEEDS[name]), DROP_COLUMN, doomed)]
-    if lost:
-        filmography.rebuild_filmography(spark, marts.lake_silver(spark, lake), lake)
+    filmography.erase_from_filmography(spark, lake, doomed)
     return spark.createDataFrame(lost, "table_name string, file_date string, rows_removed bigint, rows_left bigint")
 
 

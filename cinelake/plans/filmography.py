@@ -8,11 +8,12 @@ which adaptive execution splits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.config import Lake
 from cinelake.functions.parse import parse_date
+from cinelake.operators.changes import delete_where
 from cinelake.operators.dedupe import latest_per_key
 from cinelake.plans import sql
 from cinelake.plans.ingest import refuse_conflicts
@@ -48,12 +49,28 @@ def rebuild_filmography(spark: SparkSession, silver: SilverReader, lake: Lake) -
     refuse_conflicts(silver("movie"), MOVIE)
     refuse_conflicts(silver("person"), PERSON)
     path = lake.gold(FILMOGRAPHY_TABLE)
-    scratch = lake.scratch(FILMOGRAPHY_TABLE)
-    overwrite_table(materialize(filmography(silver), scratch), path)
-    discard(spark, scratch)  # people may have to be erased later
+    rows = filmography(silver)
+    if read_table(spark, path, FILMOGRAPHY_SCHEMA).inputFiles():
+        # The old rows stay until the new ones are complete.
+        scratch = lake.scratch(FILMOGRAPHY_TABLE)
+        overwrite_table(materialize(rows, scratch), path)
+        discard(spark, scratch)  # people may have to be erased later
+    else:
+        overwrite_table(rows, path)
     return read_table(spark, path, FILMOGRAPHY_SCHEMA)
 
 
+def erase_from_filmography(spark: SparkSession, lake: Lake, doomed: Column) -> None:
+    """Remove the stored rows of some people; the other rows do not depend on them."""
+    path = lake.gold(FILMOGRAPHY_TABLE)
+    stored = read_table(spark, path, FILMOGRAPHY_SCHEMA)
+    if stored.where(doomed).isEmpty():
+        return
+    scratch = lake.scratch(FILMOGRAPHY_TABLE)
+    overwrite_table(materialize(delete_where(stored, doomed), scratch), path)
+    discard(spark, scratch)
+
+
 def films_under_several_ids(raw_movie: DataFrame) -> DataFrame:
     """``title_key, release_date, movie_ids``: titles and dates that more than one film id has.
 

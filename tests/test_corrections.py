@@ -9,8 +9,8 @@ from data_paths import data_dir
 from oracle import assert_same
 from cinelake.config import Lake, RunStamp
 from cinelake.operators.compare import state_difference
-from cinelake.plans import corrections, gold, history, ingest, marts
-from cinelake.sinks.tables import delete_stored_rows, read_table, replace_partitions, update_stored_rows
+from cinelake.plans import corrections, filmography, gold, history, ingest, marts
+from cinelake.sinks.tables import delete_stored_rows, overwrite_table, read_table, replace_partitions, update_stored_rows
 from cinelake.sources.feeds import FEEDS, silver_schema
 
 SMALL = data_dir("sf0.001")
@@ -69,6 +69,15 @@ def test_erased_people_are_nowhere_left(spark, monkeypatch, tmp_path):
     assert corrections.erase_people(spark, Lake(str(tmp_path)), [*people, -1]).isEmpty()
 
 
+def test_erasure_takes_only_the_peoples_rows_from_the_filmography(spark, lake):
+    # Made-up rows; no other table is stored from which the filmography could be built again.
+    rows = [(1, "A", 2000, p, f"P{p}", "Hero") for p in (1, 2, 3)]
+    path = lake.gold(filmography.FILMOGRAPHY_TABLE)
+    overwrite_table(spark.createDataFrame(rows, filmography.FILMOGRAPHY_SCHEMA), path)
+    assert corrections.erase_people(spark, lake, [2]).isEmpty()
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [rows[0], rows[2]]
+
+
 def test_reloaded_drop_equals_a_correct_first_delivery(spark, tmp_path):
     raw = ingest.raw_tables(spark, SMALL)
     drop = ingest.all_drops(spark, raw)[2]
