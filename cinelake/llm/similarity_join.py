@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cinelake.llm import key_filter
 from cinelake.llm.components import connected
 from cinelake.llm.shingles import Shingler
-from cinelake.llm.storage import Workspace, documents
+from cinelake.llm.storage import Workspace, documents, shuffle_width
 
 #: Documents link when 100 * overlap >= PERCENT * union.
 PERCENT = 75
@@ -82,6 +82,42 @@ def _sets(whole: bool):
     return make
 
 
+def _dealt(parts: int):
+    """Rows ``part, tokens, holders`` from ``set_id, tokens``: the lower halves of the tokens of one part, each with its set.
+
+    Packed like this, a token takes a third less room on its way than as a row.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            tokens = lists.flatten().to_numpy().view(np.uint64)
+            part = ((tokens >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            found, starts = np.unique(part[order], return_index=True)
+            offsets = pa.array(np.append(starts, len(order)), pa.int32())
+            holders = np.repeat(batch.column(0).to_numpy(), lists.value_lengths().to_numpy())[order]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found), pa.ListArray.from_arrays(offsets, tokens[order].astype(np.uint32).view(np.int32)), pa.ListArray.from_arrays(offsets, holders)],
+                ["part", "tokens", "holders"],
+            )
+
+    return deal
+
+
+def _shared_in_part(part: pa.Table) -> pa.Table:
+    """``set_id, n``: how many of each set's tokens in this part another set holds too."""
+    tokens, holders = (np.concatenate([c.flatten().to_numpy() for c in part.column(name).chunks]) for name in ("tokens", "holders"))
+    order = np.lexsort((holders, tokens))
+    tokens, holders = tokens[order], holders[order]
+    # Equal sets come from several tasks and count once.
+    once = np.append(True, (tokens[1:] != tokens[:-1]) | (holders[1:] != holders[:-1]))
+    tokens, holders = tokens[once], holders[once]
+    again = tokens[1:] == tokens[:-1]
+    sets, n = np.unique(holders[np.append(again, False) | np.append(False, again)], return_counts=True)
+    return pa.table({"set_id": sets, "n": n.astype(np.int64)})
+
+
 def _possible(held: DataFrame) -> DataFrame:
     """``held`` without blocks of a single set and without sets that share fewer tokens than a link needs.
 
@@ -95,11 +131,14 @@ def _possible(held: DataFrame) -> DataFrame:
 
 def _blocks(sets: DataFrame, work: Workspace) -> DataFrame:
     """``set_id, size, block, weight, sets, shared`` from whole sets ``set_id, tokens``; a block's weight is its number of tokens."""
-    tokens = sets.select("set_id", F.explode("tokens").alias("token")).repartition("token")
+    # What the joins below ask of both sides is asked here, so that they read one shuffle.
+    tokens = sets.select("set_id", F.explode("tokens").alias("token")).where("set_id IS NOT NULL AND token IS NOT NULL").repartition("token")
     holders = tokens.groupBy("token").agg(F.bit_xor(F.xxhash64("set_id")).alias("block"), F.count(F.lit(1)).alias("n")).where("n > 1")
     held = tokens.join(holders.select("token", "block"), "token").groupBy("set_id", "block").agg(F.count(F.lit(1)).alias("weight"))
     held = work.store(held.join(sets.select("set_id", F.size("tokens").cast("bigint").alias("size")), "set_id"), "held")
-    return work.store(_possible(work.store(_possible(held), "possible")), "blocks")
+    blocks = work.store(_possible(work.store(_possible(held), "possible")), "blocks")
+    work.discard("held", "possible")
+    return blocks
 
 
 def _rarest(blocks: DataFrame) -> DataFrame:
@@ -186,7 +225,7 @@ def _links(sets: DataFrame, work: Workspace) -> DataFrame:
     rare = work.store(_rarest(blocks), "rare")
     links = work.store(_compare(_with_centres(rare), packed), "to_centres")
     groups = connected(links, work, "families").select(F.col("a").alias("set_id"), F.col("b").alias("root"))
-    marks = sets.join(packed.select("set_id"), "set_id", "left_semi").mapInArrow(_marks, "set_id bigint, marks array<bigint>")
+    marks = sets.mapInArrow(_marks, "set_id bigint, marks array<bigint>")
     rare = rare.join(groups, "set_id", "left").withColumn("group_id", F.coalesce("root", "set_id")).join(marks, "set_id")
     # Blocks that lie within one group have nothing left to compare.
     several = rare.groupBy("block").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low != high")
@@ -207,23 +246,24 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text")
     sets = work.store(texts.mapInArrow(_sets(whole=False), schema), "sets")
 
-    # Tokens that two different sets have; a bit filter keeps the many others out of the second shuffle.
-    tokens = sets.select("set_id", F.col("n_shingles").alias("size"), F.explode("tokens").alias("token"))
-    twice = work.store(tokens.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low != high").select("token"), "twice")
-    words = key_filter.filter_words(twice.select(key_filter.cell(F.col("token")).alias("cell")))
-    maybe = key_filter.probe(tokens, words, key_filter.cell(F.col("token")), "_hit").where("_hit").drop("_hit")
-    shared = maybe.join(twice, "token").groupBy("set_id").agg(F.count(F.lit(1)).alias("n"), F.first("size").alias("size"))
-    near = shared.where(F.col("n") >= _shared_at_least(F.col("size"))).select("set_id")
+    # Sets that share enough of their prefix with others.
+    dealt = sets.select("set_id", "tokens").mapInArrow(_dealt(4 * shuffle_width(docs.sparkSession)), "part int, tokens array<int>, holders array<bigint>")
+    shared = dealt.groupBy("part").applyInArrow(_shared_in_part, "set_id bigint, n bigint").groupBy("set_id").agg(F.sum("n").alias("n"))
+    ids = work.store(sets.drop("tokens"), "ids")
+    near = ids.join(shared, "set_id").where(F.col("n") >= _shared_at_least(F.col("n_shingles")))
 
     # Whole sets of the documents that may have a link, from one document each.
-    some = work.store(sets.join(near, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("of")), "some")
+    some = work.store(near.groupBy("set_id").agg(F.min("doc_id").alias("of")), "some")
+    work.discard("sets")
     words = key_filter.filter_words(some.select(key_filter.cell(F.xxhash64("of")).alias("cell")))
     rows = key_filter.probe(texts, words, key_filter.cell(F.xxhash64("doc_id")), "_hit").where("_hit").drop("_hit")
-    full = rows.mapInArrow(_sets(whole=True), schema).join(some, "set_id").where(F.col("doc_id").eqNullSafe(F.col("of")))
-    full = work.store(full.select("set_id", "tokens").dropDuplicates(["set_id"]), "full")
-    groups = connected(work.store(_links(full, work), "links"), work, "groups")
+    full = rows.mapInArrow(_sets(whole=True), schema).select("set_id", "tokens").join(some.select("set_id"), "set_id", "left_semi")
+    full = work.store(full.dropDuplicates(["set_id"]), "full")
+    links = work.store(_links(full, work), "links")
+    work.discard("full", "blocks", "packed", "rare", "between")
+    groups = connected(links, work, "groups")
 
-    members = sets.select("doc_id", "n_shingles", "set_id").join(groups.select(F.col("a").alias("set_id"), F.col("b").alias("root")), "set_id", "left")
+    members = ids.join(groups.select(F.col("a").alias("set_id"), F.col("b").alias("root")), "set_id", "left")
     members = members.withColumn("root", F.coalesce("root", "set_id"))
     smallest = members.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
     named = members.join(smallest, "root", "left")

@@ -1,4 +1,5 @@
 import re
+from pathlib import Path
 
 from data_paths import data_dir
 from odd_rows import TEXTS, frame
@@ -72,3 +73,11 @@ def test_families_of_copies_do_not_meet_pair_by_pair(spark, monkeypatch):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity_join.similar_documents(frame(spark, texts)).collect()}
     assert got == _brute_force(texts)
     assert compared[0] < len(texts)
+
+
+def test_tables_of_tokens_do_not_outlive_their_step(spark, monkeypatch):
+    runs = []
+    monkeypatch.setattr(similarity_join, "Workspace", lambda *args: runs.append(Workspace(*args)) or runs[-1])
+    assert similarity_join.similar_documents(frame(spark)).count() == len(TEXTS)
+    left = {path.name for path in Path(runs[0].root).iterdir()}
+    assert "ids" in left and not left & {"sets", "full", "held", "possible", "blocks", "packed"}
