@@ -215,13 +215,29 @@ def run_approx_budget_quantiles_by_year(spark: SparkSession, source_dir: str) ->
 # ---- credit deliveries and renames -------------------------------------------
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    """``rows`` dealt evenly by all their columns.
+#: Credits that one task gathers.
+CREDITS_AT_ONCE = 500_000
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` over more tasks the more rows there are.
 
     Credits are so short that one split of their file holds tens of millions;
     the distinct values that a task has to remember are those of its share.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns)
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(width, rows.count() // CREDITS_AT_ONCE), *keys)
+
+
+def _count_credits(cast: DataFrame, group: list[str], other: str) -> DataFrame:
+    """Per ``group``: ``credits``, the distinct pairs of ``other`` and character, and ``others``, the distinct known ``other``.
+
+    Rows are dealt by ``group`` and ``other`` together, so a group of any size
+    is spread, and each task's counts add up.
+    """
+    pairs = _spread(cast.select(*group, other, "character_name"), *group, other).distinct()
+    each = pairs.groupBy(*group, other).agg(F.count(F.lit(1)).alias("credits"))
+    return each.groupBy(*group).agg(F.sum("credits").alias("credits"), F.count(other).alias("others"))
 
 
 def credits_per_film(movies: DataFrame, cast: DataFrame) -> DataFrame:
@@ -236,10 +252,7 @@ def credits_per_film(movies: DataFrame, cast: DataFrame) -> DataFrame:
     catch-all performer never forms a hot key and both join sides arrive
     clustered on (film, drop): the full join adds no shuffle of its own.
     """
-    credit = F.struct("person_id", "character_name")
-    cast = _spread(cast.select("movie_id", "file_date", "person_id", "character_name"))
-    counted = cast.groupBy("movie_id", "file_date").agg(
-        F.count_distinct(credit).alias("credits"), F.count_distinct("person_id").alias("people"))
+    counted = _count_credits(cast, ["movie_id", "file_date"], "person_id").withColumnRenamed("others", "people")
     films = (
         movies.where(F.col("movie_id").isNotNull()).select("movie_id", "file_date").distinct()
         .withColumn("in_film_feed", F.lit(True))
@@ -266,19 +279,17 @@ def credits_by_person(cast: DataFrame, people: DataFrame) -> DataFrame:
 
     ``person_id, name, credits, films, drops``: distinct (film, character)
     credits, distinct films and distinct drops that credited the performer;
-    credits with no performer id form one row of their own.  Spark counts
-    each distinct value per (performer, value) first, spread over both keys,
-    and then combines one partial count per task for each performer, so the
-    catch-all performer (a tenth of all credits) never lands whole in one
+    credits with no performer id form one row of their own.  Credits are
+    counted per performer and film first, and drops per performer and drop, so
+    the catch-all performer (a tenth of all credits) never lands whole in one
     task.  The counts and the resolved names are both grouped by performer,
     so the join reuses that partitioning.
     """
-    cast = _spread(cast.select("person_id", "movie_id", "character_name", "file_date"))
-    counted = cast.groupBy("person_id").agg(
-        F.count_distinct(F.struct("movie_id", "character_name")).alias("credits"),
-        F.count_distinct("movie_id").alias("films"),
-        F.count_distinct("file_date").alias("drops"),
-    )
+    credits = _count_credits(cast, ["person_id"], "movie_id").withColumn("drops", F.lit(0))
+    drops = _spread(cast.select("person_id", "file_date"), "person_id", "file_date").distinct()
+    drops = drops.select("person_id", F.lit(0), F.lit(0), F.col("file_date").isNotNull().cast("int"))
+    counted = credits.union(drops).groupBy("person_id").agg(
+        F.sum("credits").alias("credits"), F.sum("others").alias("films"), F.sum("drops").alias("drops"))
     names = resolve_names(people, "person_id", "name").select("person_id", "name")
     return counted.join(names, "person_id", "left").select("person_id", "name", "credits", "films", "drops")
 

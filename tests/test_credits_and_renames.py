@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 from cinelake.operators.dimensions import name_changes
+from cinelake.plans import monitoring
 from cinelake.plans.monitoring import credits_by_person, credits_per_film
 
 FILMS = [(1, "d1"), (1, "d1"), (2, "d1"), (3, "d2"), (None, "d2")]
@@ -73,3 +74,9 @@ def test_credits_are_dealt_evenly_before_distinct_values_are_gathered(spark):
     films, people = spark.createDataFrame(FILMS, "movie_id bigint, file_date string"), spark.createDataFrame([], "person_id bigint, name string, file_date string")
     for counted in (credits_per_film(films, credits), credits_by_person(credits, people)):
         assert "REPARTITION_BY_NUM" in counted._jdf.queryExecution().toString()
+
+
+def test_more_credits_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(monitoring, "CREDITS_AT_ONCE", 10)
+    rows = spark.range(1000).selectExpr("id AS person_id", "id % 7 AS movie_id")
+    assert monitoring._spread(rows, "person_id").rdd.getNumPartitions() == 100
