@@ -3,9 +3,11 @@
 A sparse logistic regression over one- and two-word features names the licence
 family of each paragraph.  It learns from declarations of each family, from
 declarations of licences outside these families, which make up a class of their
-own, and from ordinary paragraphs of the corpus.  A prediction counts if it is
-surer than nearly all predictions for ordinary paragraphs that it was not
-trained on.  The paragraph must also name the family, and no longer name of
+own, and from all ordinary paragraphs of the corpus.  Features are the words and
+pairs that declarations use, so paragraphs alike in these count as one with a
+weight.  A prediction counts if it is surer than nearly all predictions for
+ordinary paragraphs, each made by a model that was not trained on any like it.
+The paragraph must also name the family, and no longer name of
 another one ("Lesser General Public" is not "General Public"); a declaration
 that fails this is reported as ``unknown``.
 """
@@ -13,10 +15,11 @@ that fails this is reported as ``unknown``.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,9 +65,6 @@ TEXTS = {
 }
 UNKNOWN = "unknown"
 CLASSES = ["none", *NAMES, UNKNOWN]
-FEATURES = 1 << 14
-#: Documents whose paragraphs stand for "no licence": as many to train on, and to measure sureness with.
-BACKGROUND_DOCUMENTS = 400
 #: The least part of a text's words that a paragraph must hold, and of ordinary paragraphs that must be less sure.
 LEAST_ALIKE, CALIBRATION = 0.7, 0.999
 #: A line break within a sentence: after a line of usual width, before a small letter, digit or bracket, or between two capitalised words.
@@ -84,9 +84,14 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("text").rlike(r"[\p{L}\p{N}]")).withColumn("words", _words(F.col("text")))
 
 
+def _templates() -> list[tuple[str, str, bool]]:
+    """``(family, text, whether it is a name)`` of all names and texts."""
+    return [(family, text, True) for family, names in NAMES.items() for text in names] + [(family, text, False) for family, texts in TEXTS.items() for text in texts]
+
+
 def _held(words: Column) -> Column:
     """Which templates a paragraph holds, as structs ``size, family``: whole names with their number of words, and most of a text with 0."""
-    templates = [(family, text, True) for family, names in NAMES.items() for text in names] + [(family, text, False) for family, texts in TEXTS.items() for text in texts]
+    templates = _templates()
     known = F.array(*[F.struct(F.lit(f).alias("family"), F.array_distinct(_words(F.lit(t))).alias("words"), F.lit(n).alias("named")) for f, t, n in templates])
     asked = lambda t: F.size(t["words"]) * F.when(t["named"], F.lit(1.0)).otherwise(F.lit(LEAST_ALIKE))
     found = F.filter(known, lambda t: F.size(F.array_intersect(t["words"], words)) >= asked(t))
@@ -120,40 +125,69 @@ def examples() -> list[tuple[float, str]]:
     return known
 
 
-def _background(docs: DataFrame, work: Workspace) -> DataFrame:
-    """Ordinary paragraphs of documents drawn by a hash of their ids: ``words, measured``, the latter for every second document."""
-    order = F.xxhash64("doc_id")
-    ids = docs.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(order, "doc_id").limit(2 * BACKGROUND_DOCUMENTS)
-    # The ids are few by their limit, so their texts are found without a shuffle.
-    drawn = paragraphs(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi"))
-    measured = F.xxhash64("doc_id", F.lit("measured")) % 2 == 0
-    return work.store(drawn.where((F.size(_held(F.col("words"))) == 0) & ~_declares(F.col("words"))).select("words", measured.alias("measured")), "ordinary")
+def _terms(words: Column) -> Column:
+    """Each word and each pair of neighbours."""
+    pairs = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.concat(words, F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda a, b: F.concat_ws(" ", a, b)))
+
+
+def _vocabulary(declared: DataFrame) -> list[str]:
+    """The terms of the declarations, but for those of common English words alone."""
+    common = set(StopWordsRemover.loadDefaultStopWords("english"))
+    terms = declared.select(F.explode(_terms(F.col("words"))).alias("term")).distinct().collect()
+    return sorted(r.term for r in terms if not common.issuperset(r.term.split(" ")))
+
 
+def _described(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """``doc_id, paragraph, terms, held, declares`` of every paragraph: its terms in the vocabulary, its templates, and whether it is a declaration."""
+    asked = docs.sparkSession.range(1).select(F.explode(F.array_distinct(F.flatten(F.array(*[_words(F.lit(text)) for _, text, _ in _templates()])))))
+    of_templates = [r[0] for r in asked.collect()]
+    rows = paragraphs(docs).withColumn("terms", F.sort_array(F.array_distinct(F.filter(_terms(F.col("words")), lambda t: t.isin(vocabulary)))))
+    # Every name and declaration has a term in the vocabulary, and so has most of any text.
+    some = F.size("terms") > 0
+    held = F.when(some, _held(F.filter("words", lambda w: w.isin(of_templates))))
+    return rows.select("doc_id", "paragraph", "terms", held.alias("held"), (some & _declares(F.col("words"))).alias("declares"))
 
-def train(docs: DataFrame) -> tuple[PipelineModel, float]:
-    """The classifier, and how sure it must be."""
-    work = Workspace(docs.sparkSession, "licences")
+
+def _ordinary(described: DataFrame) -> DataFrame:
+    """``terms, count, half``: all paragraphs without a licence, those with the same terms as one row of one half."""
+    plain = described.where((F.coalesce(F.size("held"), F.lit(0)) <= 0) & ~F.col("declares"))
+    return plain.groupBy("terms").count().withColumn("half", F.pmod(F.xxhash64("terms"), F.lit(2)))
+
+
+def train(docs: DataFrame, work: Workspace) -> tuple[DataFrame, PipelineModel, float]:
+    """All paragraphs as described, the classifier, and how sure it must be."""
     declared = docs.sparkSession.createDataFrame(examples(), "label double, text string").select("label", _words(F.col("text")).alias("words"))
-    ordinary = _background(docs, work)
+    vocabulary = _vocabulary(declared)
+    described = work.store(_described(docs, vocabulary), "paragraphs")
+    ordinary = work.store(_ordinary(described), "ordinary")
+    known = declared.select("label", F.array_distinct(_terms(F.col("words"))).alias("terms"), F.lit(1.0).alias("weight")).coalesce(1)
     stages = [
-        NGram(n=2, inputCol="words", outputCol="pairs"),
-        HashingTF(numFeatures=FEATURES, inputCol="words", outputCol="by_word", binary=True),
-        HashingTF(numFeatures=FEATURES, inputCol="pairs", outputCol="by_pair", binary=True),
-        VectorAssembler(inputCols=["by_word", "by_pair"], outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=1e-4, maxIter=30, standardization=False),
+        CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features"),
+        LogisticRegression(family="multinomial", regParam=1e-4, maxIter=30, standardization=False, weightCol="weight"),
     ]
-    model = Pipeline(stages=stages).fit(declared.union(ordinary.where("NOT measured").select(F.lit(0.0), "words")).coalesce(1))
-    unseen = _predicted(model, ordinary.where("measured"))
-    sureness = unseen.agg(F.percentile_approx(F.when(F.col("label_id") > 0, F.col("sure")).otherwise(F.lit(0.0)), CALIBRATION)).first()[0]
+
+    def fit(plain: DataFrame) -> PipelineModel:
+        # Ordinary paragraphs weigh as much as all declarations, however many there are.
+        total = plain.agg(F.sum("count")).first()[0] or 1
+        return Pipeline(stages=stages).fit(known.union(plain.select(F.lit(0.0), "terms", F.col("count") * (len(examples()) / total))))
+
+    # A paragraph without any term is never a licence: both halves learn that, and it needs no prediction.
+    some = F.size("terms") > 0
+    unseen = reduce(DataFrame.union, [_predicted(fit(ordinary.where((F.col("half") != half) | ~some)), ordinary.where(F.col("half") == half)) for half in (0, 1)])
+    # Rounded, so that few values are counted however large the corpus is.
+    sure = F.when(some & (F.col("label_id") > 0), F.round("sure", 4)).otherwise(F.lit(0.0))
+    sureness = unseen.agg(F.percentile(sure, CALIBRATION, F.col("count"))).first()[0]
+    model = fit(ordinary)
     work.discard("ordinary")
-    return model, max(0.5, sureness or 0.0)
+    return described, model, max(0.5, sureness or 0.0)
 
 
 def _predicted(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``rows`` with the likeliest class, its probability, and ``sure``: the probability that there is a licence at all."""
     scored = model.transform(rows).withColumn("all", vector_to_array("probability"))
     best = scored.withColumn("probability", F.array_max("all")).withColumn("label_id", F.array_position("all", F.array_max("all")) - 1)
-    return best.withColumn("sure", 1 - F.col("all")[0]).drop("all", "pairs", "by_word", "by_pair", "features", "rawPrediction", "prediction")
+    return best.withColumn("sure", 1 - F.col("all")[0]).drop("all", "features", "rawPrediction", "prediction")
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -165,13 +199,12 @@ def find_licences(docs: DataFrame) -> DataFrame:
     give their rows, other columns are ignored, and an empty table gives an
     empty result.
     """
-    model, sureness = train(docs)
-    likely = _predicted(model, paragraphs(docs)).where((F.col("label_id") > 0) & (F.col("sure") >= sureness))
+    described, model, sureness = train(docs, Workspace(docs.sparkSession, "licences"))
+    likely = _predicted(model, described).where((F.col("label_id") > 0) & (F.col("sure") >= sureness))
     likely = likely.withColumn("licence", F.array(*map(F.lit, CLASSES))[F.col("label_id").cast("int")])
-    likely = likely.withColumn("held", _held(F.col("words")))
     # Of the names that are there, a shorter one may be part of a longer one.
     confirmed = F.exists("held", lambda t: (t["family"] == F.col("licence")) & (t["size"] == F.array_max("held")["size"]))
-    named = F.when(confirmed, F.col("licence")).when((F.size("held") > 0) | _declares(F.col("words")), F.lit(UNKNOWN))
+    named = F.when(confirmed, F.col("licence")).when((F.size("held") > 0) | F.col("declares"), F.lit(UNKNOWN))
     return likely.select("doc_id", "paragraph", named.alias("licence"), "probability").where("licence IS NOT NULL")
 
 

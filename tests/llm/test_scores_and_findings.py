@@ -4,6 +4,7 @@ import numpy as np
 from odd_rows import TEXTS, frame, words
 
 from cinelake.llm import decontamination, language_model, licences, personal_data, sharding, toxicity
+from cinelake.llm.storage import Workspace
 
 
 def test_benchmark_items_are_found_despite_replaced_words(spark):
@@ -144,6 +145,15 @@ the Free Software Foundation, either version 3 of the License, or
     assert found == {i: (licence, 0) for i, (licence, _) in texts.items()}
 
 
+def test_all_ordinary_paragraphs_teach_the_licence_model(spark):
+    texts = {i: f"a free copy {i}\nnothing here" for i in range(1500)} | {2000: "Released under the MIT License.\nnothing here"}
+    described, _, sureness = licences.train(frame(spark, texts), Workspace(spark, "licences"))
+    ordinary = licences._ordinary(described).collect()
+    assert described.count() == 3002 and sum(r["count"] for r in ordinary) == 3001
+    assert max(r["count"] for r in ordinary if not r.terms) == 1501
+    assert sureness >= 0.5
+
+
 def test_licences_of_repeated_and_no_documents(spark):
     docs = frame(spark, {1: "Released under the MIT License.", 2: "nothing here"})
     assert [(r.doc_id, r.licence) for r in licences.find_licences(docs.union(docs)).collect()] == [(1, "MIT")] * 2
