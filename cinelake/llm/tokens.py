@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Callable
 
 #: A space between two white-space characters (or at the end after one): the tokenizer may join these.
 _RUN = re.compile(r"\s (?=\s|$)")
@@ -23,6 +24,29 @@ def _byte_name(byte: int) -> str:
 _SPACE = _byte_name(32)
 
 
+class _Known(dict[str, bytes]):
+    """Ids by piece; a new piece is encoded when it is looked up, and kept."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self._encode = encode
+        self._long: list[str] = []
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self._encode(piece)
+        if len(piece) > _LONGEST_KEPT:
+            self._long.append(piece)
+        return ids
+
+    def end_text(self) -> None:
+        """Forget long pieces, and all if there are too many."""
+        for piece in self._long:
+            self.pop(piece, None)
+        self._long.clear()
+        if len(self) > _MOST_KEPT:
+            self.clear()
+
+
 class Encoder:
     """Encodes texts with a byte-level BPE file of the ``tokenizers`` library.
 
@@ -38,27 +62,23 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
+        self._known = _Known(self._encode)
         self._letters = {ord(c): "".join(map(_byte_name, c.encode())) for c in map(chr, range(192, 256))}
 
     def _encode(self, piece: str) -> bytes:
         if (word := _PLAIN.fullmatch(piece)) is None:
             before, line, after = piece.partition("\n")
             if line and _PLAIN.fullmatch(before) and _PLAIN.fullmatch(after):
-                return b"".join(self._known.get(part) or self._keep(part) for part in (before, line, after))
+                return self._known[before] + self._known[line] + self._known[after]
             return array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
         space, letters, marks = word.groups()
         known = (self._known.get(space + letters) if marks else None) or array(
-            "I", [t.id for t in self._tokenizer.model.tokenize((_SPACE if space else "") + letters.translate(self._letters))]
+            "I", [t.id for t in self._tokenizer.model.tokenize((_SPACE if space else "") + (letters if letters.isascii() else letters.translate(self._letters)))]
         ).tobytes()
         if not marks:
             return known
         self._known[space + letters] = known
-        return known + (self._known.get(marks) or self._keep(marks))
-
-    def _keep(self, piece: str) -> bytes:
-        ids = self._known[piece] = self._encode(piece)
-        return ids
+        return known + self._known[marks]
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
@@ -69,17 +89,9 @@ class Encoder:
         else:
             first, *rest = text.split(" ")
             pieces = [first, *[" " + word for word in rest]]
-        known = self._known
-        try:
-            return b"".join(map(known.__getitem__, pieces))
-        except KeyError:
-            pass
-        if len(known) > _MOST_KEPT:
-            known.clear()
-        rest = {}
-        for piece in set(pieces).difference(known):
-            (known if len(piece) <= _LONGEST_KEPT else rest)[piece] = self._encode(piece)
-        return b"".join([known[w] if w in known else rest[w] for w in pieces])
+        ids = b"".join(map(self._known.__getitem__, pieces))
+        self._known.end_text()
+        return ids
 
 
 _ENCODERS: dict[str, Encoder] = {}

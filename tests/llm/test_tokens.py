@@ -36,6 +36,13 @@ def test_the_name_of_an_added_token_becomes_its_id(encoder):
         assert plain.token_to_id("<|endoftext|>") in ids and ids == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_long_words_are_encoded_but_not_kept():
+    own, text = Encoder(packing.tokenizer_file()), " ".join(["short", "x1" * 40, "y" * 60 + "!", "x1" * 40])
+    for _ in range(2):
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == whole(own, text)
+    assert "short" in own._known and " " + "x1" * 40 not in own._known
+
+
 def _best_fit(lengths, capacity):
     rooms = []
     for length in sorted(lengths, reverse=True):
