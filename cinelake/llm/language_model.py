@@ -3,9 +3,10 @@
 A small network predicts the class of every word from the two words on either
 side.  A word's probability is that of its class times its share of the class,
 which comes from counts of all words of the corpus, and a document's score is
-the sum of the log probabilities of its words.  Training runs where the data
-is: every task starts from the same weights, learns from its own texts, and the
-tasks' weights are averaged by Spark.
+the sum of the log probabilities of its words.  Texts are split into words and
+looked up once; training and scoring read the words' classes, a byte each.
+Training runs where the data is: every task starts from the same weights, learns
+from its own texts, and the tasks' weights are averaged by Spark.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinelake.llm.storage import Workspace, documents
 
@@ -62,26 +64,19 @@ def count_words(docs: DataFrame) -> DataFrame:
     return counted.groupBy("word", "ending").agg(F.sum("n").alias("n"))
 
 
-class _Classes(dict):
-    """Word to class; words that are not common get theirs from their ending."""
-
-    def __missing__(self, word: str) -> int:
-        out = _ending(word)
-        if len(self) < 1_000_000:
-            self[word] = out
-        return out
-
-
 @dataclass
 class Vocabulary:
-    """The common words, the log of one more than the count of each known word, and that of each class's sum of these.
+    """The words that every task knows by number, and the size of each class.
 
-    A common word is the only one of its class.  Every other class keeps a
-    count of one for words that the corpus does not have.
+    ``classes`` and ``logs`` hold each known word's class and the log of one more
+    than its count, and a last place for all other words.  A common word is the
+    only one of its class.  Every other class keeps a count of one for words that
+    the corpus does not have; ``totals`` are the logs of the classes' counts.
     """
 
-    common: list[str]
-    known: dict[str, float]
+    known: dict[str, int]
+    classes: np.ndarray
+    logs: np.ndarray
     totals: np.ndarray
 
 
@@ -92,8 +87,13 @@ def vocabulary(counts: DataFrame, known_from: int = KNOWN_FROM) -> Vocabulary:
     for r in others.groupBy("ending").agg(F.sum(F.col("n") + 1).alias("n")).collect():
         totals[r["ending"]] = np.log(r["n"] + 1)
     size = counts.agg(F.sum("n")).first()[0] or 0
-    known = {r["word"]: float(np.log(r["n"] + 1)) for r in others.where(F.col("n") * known_from >= size).select("word", "n").collect()}
-    return Vocabulary(common, known | dict.fromkeys(common, 0.0), totals)
+    known = others.where(F.col("n") * known_from >= size).select("word", "ending", "n").collect()
+    return Vocabulary(
+        {word: i for i, word in enumerate([*common, *[r["word"] for r in known]])},
+        np.array([*range(1, len(common) + 1), *[r["ending"] for r in known], 0], np.uint8),
+        np.array([*[0.0] * len(common), *[np.log(r["n"] + 1) for r in known], 0.0]),
+        totals,
+    )
 
 
 @dataclass
@@ -110,66 +110,152 @@ def new_model(words: Vocabulary, counts: DataFrame, seed: int = 5) -> Model:
     return Model(words, counts, {"word": normal(CLASSES, WORD_DIM), "hidden": normal(2 * SIDE * WORD_DIM, HIDDEN), "hidden_bias": np.zeros(HIDDEN, np.float32), "out": normal(HIDDEN, CLASSES), "out_bias": np.zeros(CLASSES, np.float32)})
 
 
-def _windows(split: list[list[str]], classes: _Classes) -> tuple[np.ndarray, np.ndarray]:
-    """The classes of all words with edges between texts, and the places of the words."""
-    sizes = np.fromiter(map(len, split), np.int64, len(split))
-    ids = np.zeros(int(sizes.sum()) + SIDE * (len(split) + 1), np.int64)
-    at = np.arange(int(sizes.sum())) + np.repeat(SIDE * np.arange(1, len(split) + 1), sizes)
-    ids[at] = np.fromiter(map(classes.__getitem__, chain.from_iterable(split)), np.int64, len(at))
-    return ids, at
+def _split(texts: pa.Array, at_once: int = TEXTS_AT_ONCE) -> Iterator[list[list[str]]]:
+    for low in range(0, len(texts), at_once):
+        yield [(t or "").lower().split() for t in texts.slice(low, at_once).to_pylist()]
+
+
+def encode(docs: DataFrame, words: Vocabulary) -> DataFrame:
+    """The columns of ``docs`` with its texts replaced by ``n_words, share, rest, classes``.
+
+    ``classes`` has a byte for each word, ``share`` is the sum of the log shares
+    that the words have of their classes, but for the counts of the words in ``rest``.
+    """
+    shared, kept = docs.sparkSession.sparkContext.broadcast(words), docs.drop("text").schema.fields
+    names = [*[f.name for f in kept], "n_words", "share", "rest", "classes"]
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = shared.value
+        for batch in batches:
+            for low, split in enumerate(_split(batch.column(len(kept)))):
+                flat, ends = list(chain.from_iterable(split)), np.cumsum([0, *map(len, split)])
+                known = np.fromiter(map(words.known.get, flat, repeat(-1)), np.int64, len(flat))
+                classes, rare = words.classes[known], np.flatnonzero(known < 0)
+                rest = [flat[i] for i in rare]
+                classes[rare] = np.fromiter(map(_ending, rest), np.uint8, len(rest))
+                share = np.cumsum(np.concatenate([np.zeros(1), words.logs[known] - words.totals[classes]]))[ends]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *[batch.column(i).slice(low * TEXTS_AT_ONCE, TEXTS_AT_ONCE) for i in range(len(kept))],
+                        pa.array(np.diff(ends)), pa.array(np.diff(share)),
+                        pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, ends), pa.int32()), pa.array(rest, pa.string())),
+                        pa.Array.from_buffers(pa.binary(), len(split), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(classes)]),
+                    ],
+                    names,
+                )
+
+    added = T.StructType.fromDDL("n_words bigint, share double, rest array<string>, classes binary")
+    return docs.select(*[f.name for f in kept], "text").mapInArrow(look_up, T.StructType([*kept, *added.fields]))
+
+
+def _windows(classes: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For some texts at a time: the classes of all words with edges between texts, the places of the words, and how many each text has."""
+    for low in range(0, len(classes), TEXTS_AT_ONCE):
+        texts = classes.slice(low, TEXTS_AT_ONCE).to_pylist()
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        edge = bytes(SIDE)
+        ids = np.frombuffer(edge + b"".join(chain.from_iterable(zip(texts, repeat(edge)))), np.uint8).astype(np.int64)
+        yield ids, np.arange(int(sizes.sum())) + np.repeat(SIDE * np.arange(1, len(texts) + 1), sizes), sizes
+
+
+_AROUND = np.array([d for d in range(-SIDE, SIDE + 1) if d])
+
+
+def _layers(w: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hidden weights and biases with one more hidden value, which is always one, and the output weights with the biases for it."""
+    return np.pad(w["hidden"], ((0, 0), (0, 1))), np.append(w["hidden_bias"], np.float32(np.inf)), np.vstack([w["out"], w["out_bias"]])
+
+
+def _inputs(vectors: np.ndarray, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The classes around each place, one place after another, and their vectors, one row for each place."""
+    around = ids.take(at[:, None] + _AROUND).ravel()
+    return around, vectors.take(around, axis=0).reshape(len(at), -1)
+
 
+def _activate(x: np.ndarray, hidden: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    h = x @ hidden
+    h += bias
+    return np.tanh(h, out=h)
 
-def _forward(w: dict[str, np.ndarray], ids: np.ndarray, at: np.ndarray):
-    around = np.stack([ids[at + d] for d in range(-SIDE, SIDE + 1) if d], axis=1)
-    x = w["word"][around].reshape(len(at), -1)
-    h = np.tanh(x @ w["hidden"] + w["hidden_bias"])
-    logits = h @ w["out"] + w["out_bias"]
-    logits -= logits.max(axis=1, keepdims=True)
-    exps = np.exp(logits)
-    total = exps.sum(axis=1)
-    return logits[np.arange(len(at)), ids[at]] - np.log(total), around, x, h, exps, total
+
+def _outputs(h: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """The outputs of all classes as exponents of two, whose powers take less time than those of e."""
+    outputs = (h * np.float32(np.log2(np.e))) @ out
+    # No hidden value is above one, so only large weights can leave the range of a float.
+    if np.abs(out).sum(axis=0).max() > 60:
+        outputs -= outputs.max(axis=1, keepdims=True)
+    return outputs
+
+
+def log_probabilities(w: dict[str, np.ndarray], ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The log probability of the class at each place."""
+    hidden, bias, out = _layers(w)
+    outputs = _outputs(_activate(_inputs(w["word"], ids, at)[1], hidden, bias), out)
+    own = outputs[np.arange(len(at)), ids[at]]
+    return (own - np.log2(np.exp2(outputs, out=outputs) @ np.ones(CLASSES, np.float32))) * np.log(2)
+
+
+#: Where the vector of each class is in the flat table of vectors.
+_CELLS = np.arange(CLASSES * WORD_DIM).reshape(CLASSES, WORD_DIM)
 
 
 def learn(w: dict[str, np.ndarray], ids: np.ndarray, at: np.ndarray, rate: float = 0.3, batch: int = 512) -> None:
     """One pass of gradient descent over the places ``at``, in batches."""
+    hidden, bias, out = _layers(w)
+    vectors = w["word"].ravel()
+    back = np.ones((CLASSES, HIDDEN + 1), np.float32)
     for low in range(0, len(at), batch):
         part = at[low : low + batch]
-        _, around, x, h, exps, total = _forward(w, ids, part)
-        error = exps / total[:, None]
-        error[np.arange(len(part)), ids[part]] -= 1
-        error /= len(part)
-        dh = (error @ w["out"].T) * (1 - h * h)
-        dx = (dh @ w["hidden"].T).reshape(len(part), 2 * SIDE, WORD_DIM)
-        w["out"] -= rate * (h.T @ error)
-        w["out_bias"] -= rate * error.sum(axis=0)
-        w["hidden"] -= rate * (x.T @ dh)
-        w["hidden_bias"] -= rate * dh.sum(axis=0)
-        np.add.at(w["word"], around, -rate * dx)
+        own, step = ids[part], np.float32(rate / len(part))
+        around, x = _inputs(vectors.reshape(CLASSES, WORD_DIM), ids, part)
+        h = _activate(x, hidden, bias)
+        exps = _outputs(h, out)
+        np.exp2(exps, out=exps)
+        # One product gives the sums of the weights that lead to the classes and, in its last column, of the powers.
+        back[:, :HIDDEN] = out[:HIDDEN].T
+        sums = exps @ back
+        total = sums[:, HIDDEN:].copy()
+        exps[np.arange(len(part)), own] -= total[:, 0]
+        sums /= total
+        # What each place adds; the last hidden value has no slope, so it stays one.
+        dh = (back.take(own, axis=0) - sums) * (step - step * h * h)
+        dx = dh @ hidden.T
+        out -= (h * (step / total)).T @ exps
+        hidden += x.T @ dh
+        bias += dh.sum(axis=0)
+        np.add.at(vectors, _CELLS.take(around, axis=0).ravel(), dx.ravel())
+    w |= {"word": vectors.reshape(CLASSES, WORD_DIM), "hidden": hidden[:, :HIDDEN], "hidden_bias": bias[:HIDDEN], "out": out[:HIDDEN], "out_bias": out[HIDDEN]}
+
+
+def _own_copy(weights: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Weights for a task to work with.
+
+    Broadcast arrays carry a data type object of their own, with which numpy
+    takes several times as long; ``copy`` would keep it.
+    """
+    return {k: v.astype(np.float32) for k, v in weights.items()}
 
 
-def _split(texts: pa.Array, at_once: int = TEXTS_AT_ONCE) -> Iterator[list[list[str]]]:
-    for low in range(0, len(texts), at_once):
-        yield [(t or "").lower().split() for t in texts.slice(low, at_once).to_pylist()]
+def train(docs: DataFrame, model: Model) -> Model:
+    """One round over texts; see :func:`train_encoded`."""
+    return train_encoded(encode(docs.select("text"), model.vocabulary), model)
 
 
-def train(docs: DataFrame, model: Model) -> Model:
+def train_encoded(encoded: DataFrame, model: Model) -> Model:
     """One round: each task learns from all words of its texts, and the weights are averaged by how much each has seen."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary.common, model.weights))
+    shared = encoded.sparkSession.sparkContext.broadcast(model.weights)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, weights = shared.value
-        w = {k: v.copy() for k, v in weights.items()}
-        classes, seen = _Classes({x: i for i, x in enumerate(common, 1)}), 0
+        w, seen = _own_copy(shared.value), 0
         for batch in batches:
-            for split in _split(batch.column(0)):
-                ids, at = _windows(split, classes)
+            for ids, at, _ in _windows(batch.column(0)):
                 learn(w, ids, at)
                 seen += len(at)
         if seen:
             flat = np.concatenate([v.ravel() for v in w.values()]).astype(np.float64)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen), pa.array(np.full(len(flat), float(seen)))], ["place", "value", "seen"])
 
-    learnt = docs.select("text").mapInArrow(fit, "place bigint, value double, seen double")
+    learnt = encoded.select("classes").mapInArrow(fit, "place bigint, value double, seen double")
     rows = learnt.groupBy("place").agg((F.sum("value") / F.sum("seen")).alias("value")).collect()
     if not rows:
         return model
@@ -190,46 +276,52 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     texts without words have 0 words, a sum of 0 and no mean; repeated rows each
     give a row, and other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.weights))
+    return score_encoded(_stored(encode(docs.select("doc_id", "text"), model.vocabulary)), model)
+
+
+def _stored(encoded: DataFrame) -> DataFrame:
+    """Encoded texts with a number for each row, which stays the same whenever they are read."""
+    return Workspace(encoded.sparkSession, "encoded_texts").store(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded")
+
+
+def score_encoded(encoded: DataFrame, model: Model) -> DataFrame:
+    """As :func:`score_documents`, for stored encoded texts."""
+    shared = encoded.sparkSession.sparkContext.broadcast(model.weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, weights = shared.value
-        classes = _Classes({x: i for i, x in enumerate(words.common, 1)})
+        weights = _own_copy(shared.value)
         for batch in batches:
-            for low, split in enumerate(_split(batch.column(1))):
-                ids, at = _windows(split, classes)
-                logs = np.concatenate([np.zeros(1), *[_forward(weights, ids, at[i : i + AT_ONCE])[0] for i in range(0, len(at), AT_ONCE)]])
-                flat = list(chain.from_iterable(split))
-                own = np.fromiter(map(words.known.get, flat, repeat(np.nan)), np.float64, len(flat))
-                rare = np.isnan(own)
-                logs[1:] += np.where(rare, 0, own) - words.totals[ids[at]]
-                upto, ends = np.cumsum(logs), np.cumsum([0, *map(len, split)])
-                rare_upto = np.concatenate([[0], np.cumsum(rare)])[ends]
-                rest = pa.ListArray.from_arrays(pa.array(rare_upto, pa.int32()), pa.array([flat[i] for i in np.flatnonzero(rare)], pa.string()))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(low * TEXTS_AT_ONCE, TEXTS_AT_ONCE), pa.array(np.diff(ends)), pa.array(upto[ends[1:]] - upto[ends[:-1]]), rest],
-                    ["doc_id", "n_words", "log_probability", "rest"],
-                )
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, n_words bigint, log_probability double, rest array<string>")
-    # Stored, so that the row numbers stay the same on both sides of the join.
-    scored = Workspace(docs.sparkSession, "word_scores").store(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    rest = scored.select("row", F.explode("rest").alias("word")).join(model.counts.select("word", "n"), "word")
+            logs = []
+            for ids, at, sizes in _windows(batch.column("classes")):
+                each = [log_probabilities(weights, ids, at[i : i + AT_ONCE]) for i in range(0, len(at), AT_ONCE)]
+                upto = np.cumsum(np.concatenate([np.zeros(1), *each]))
+                logs.append(np.diff(upto[np.cumsum([0, *sizes])]))
+            columns = [batch.column(c) for c in ("row", "doc_id", "n_words", "share")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate([np.zeros(0), *logs]))], ["row", "doc_id", "n_words", "share", "classes"])
+
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    scored = encoded.select("row", "doc_id", "n_words", "share", "classes").mapInArrow(score, f"row bigint, doc_id {kind}, n_words bigint, share double, classes double")
+    rest = encoded.select("row", F.explode("rest").alias("word")).join(model.counts.select("word", "n"), "word")
     rest = rest.groupBy("row").agg(F.sum(F.log(F.col("n") + 1)).alias("counted"))
-    total = F.col("log_probability") + F.coalesce("counted", F.lit(0.0))
+    total = F.col("classes") + F.col("share") + F.coalesce("counted", F.lit(0.0))
     whole = scored.join(rest, "row", "left").select("doc_id", "n_words", total.alias("log_probability"))
     return whole.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_probability") / F.col("n_words")))
 
 
-def fit(docs: DataFrame, rounds: int = ROUNDS, known_from: int = KNOWN_FROM) -> Model:
+def fit_encoded(docs: DataFrame, rounds: int = ROUNDS, known_from: int = KNOWN_FROM) -> tuple[Model, DataFrame]:
+    """A model of the texts of ``docs``, and these texts encoded for it."""
     counts = Workspace(docs.sparkSession, "word_counts").store(count_words(docs), "counts")
     model = new_model(vocabulary(counts, known_from), counts)
+    encoded = _stored(encode(docs, model.vocabulary))
     for _ in range(rounds):
-        model = train(docs, model)
-    return model
+        model = train_encoded(encoded, model)
+    return model, encoded
+
+
+def fit(docs: DataFrame, rounds: int = ROUNDS, known_from: int = KNOWN_FROM) -> Model:
+    return fit_encoded(docs.select("text"), rounds, known_from)[0]
 
 
 def run_language_model(spark: SparkSession, folder: str) -> DataFrame:
-    docs = documents(spark, folder)
-    return score_documents(docs, fit(docs))
+    model, encoded = fit_encoded(documents(spark, folder).select("doc_id", "text"))
+    return score_encoded(encoded, model)

@@ -1,3 +1,4 @@
+import pickle
 import random
 
 import numpy as np
@@ -120,6 +121,20 @@ def test_model_learns_from_every_word(spark):
     assert (learnt[1:9] > 0).all() and (learnt[9:] < 0).all()
 
 
+def test_tasks_learn_with_plain_arrays():
+    # Broadcast weights come out of a pickle; learning with their data type takes several times as long.
+    weights = language_model.new_model(None, None).weights
+    own = language_model._own_copy(pickle.loads(pickle.dumps(weights)))
+    assert all(own[k].dtype is np.dtype(np.float32) and (own[k] == weights[k]).all() for k in weights)
+
+
+def test_large_weights_give_finite_probabilities():
+    weights = {k: 500 * v for k, v in language_model.new_model(None, None).weights.items()}
+    ids = np.arange(language_model.CLASSES)
+    logs = language_model.log_probabilities(weights, ids, ids[2:-2])
+    assert np.isfinite(logs).all() and (logs <= 1e-3).all()
+
+
 def test_licence_notices_are_named(spark):
     docs = frame(spark, TEXTS | {20: "text here\nReleased under the MIT License.\nmore text", 21: "Licensed under CC BY-NC 4.0."})
     found = {(r.doc_id, r.paragraph, r.licence) for r in licences.find_licences(docs).collect()}
