@@ -79,11 +79,12 @@ def array_elements(text: str) -> Iterator[tuple[str, bool]]:
 
 
 def json_array_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """As :func:`csv_records`, for files that hold one JSON array each.
+    """As :func:`csv_records`, for files that hold one JSON array each, or a part of one.
 
     Spark's own reader gives a single row of NULLs for an array that breaks off;
     here every record before the break is kept.  Like that reader, this one
-    takes a file at a time.
+    takes a file at a time; a large array can come in several files, cut between
+    records, which are read side by side.
     """
     def elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -54,6 +54,14 @@ def test_array_that_breaks_off_keeps_earlier_records(spark, tmp_path, text, whol
         assert [r[2] for r in rows if r[2] is not None] == rest
 
 
+def test_array_in_parts_is_read_whole(spark, tmp_path):
+    # Made up, with the last record cut off on purpose.
+    for name, text in (("part-0", '[\n{"a":1},\n{"a":2},\n'), ("part-1", '{"a":3},\n'), ("part-2", '{"a":4},\n{"a":5')):
+        _file(tmp_path, name, text)
+    rows = json_array_records(spark, str(tmp_path), ["a"]).collect()
+    assert (sorted(r.a for r in rows if r[1] is None), [r[1] for r in rows if r[1] is not None]) == (["1", "2", "3", "4"], ['{"a":5'])
+
+
 def test_columns_are_found_by_header(spark):
     rows = spark.createDataFrame([("1", "2", "3")], ["B", "other", "aa"])
     assert [tuple(r) for r in by_header(rows, ["a", "b", "c"], {"aa": "a"}).collect()] == [("3", "1", None)]
